@@ -60,4 +60,4 @@ def discount_rate(c) -> Column:
 def spec_parses(c) -> Column:
     """True when a present spec parses, null when the spec is missing."""
     s = clean_spec(c)
-    return F.when(s.isNotNull(), discount_rate(c).isNotNull() | (spec_threshold(c) == 0))
+    return F.when(s.isNotNull(), discount_rate(c).isNotNull() | F.coalesce(spec_threshold(c) == 0, F.lit(False)))

@@ -7,6 +7,8 @@ never picks a machine-local folder by itself.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
@@ -37,9 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of one job; a rerun replaces what it wrote there."""
-    return f"{shared_dir(spark)}/couponflow/{job}"
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of one job over one input folder.
+
+    A rerun over the same input replaces (or, for streams, resumes) what it
+    wrote there; a different input gets its own folder.
+    """
+    base = f"{shared_dir(spark)}/couponflow/{job}"
+    if source is None:
+        return base
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
