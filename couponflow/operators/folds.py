@@ -90,3 +90,24 @@ def with_fold_histories(typed: DataFrame, folds=FOLDS) -> DataFrame:
     """Each row once per fold whose history holds it, tagged ``fold`` (no shuffle)."""
     tags = [F.when(in_history(f), F.lit(f.name)) for f in folds]
     return typed.withColumn("fold", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())))
+
+
+def _next_day_text(d: dt.date) -> str:
+    return (d + dt.timedelta(days=1)).strftime("%Y%m%d")
+
+
+def history_scan_filter(fold: Fold):
+    """A filter on the raw day texts that every history row of ``fold`` passes.
+
+    ``yyyyMMdd`` texts order like days, and surrounding spaces only make a
+    text sort lower, so "text before the day after the window" is a
+    necessary condition that Parquet can check against row-group statistics:
+    files laid out by day skip everything after the window.
+    """
+    bound = _next_day_text(fold.history_end)
+    return (F.col("date_used") < bound) | (F.col("date_received") < bound)
+
+
+def label_scan_filter(fold: Fold):
+    """Raw-text filter that every label row of ``fold`` passes (see above)."""
+    return F.col("coupon_id").isNotNull() & (F.col("date_received") < _next_day_text(fold.label_end))

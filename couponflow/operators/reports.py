@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from couponflow.functions import clean_spec, day_text_state, discount_rate, is_off, safe_ratio
 from couponflow.operators.folds import HORIZON_DAYS
-from couponflow.operators.logs import is_plain, is_purchase, is_received, is_redeemed, is_unredeemed
+from couponflow.operators.logs import is_plain, is_received, is_redeemed, is_unredeemed
+from couponflow.operators.quantiles import exact_quantiles
 
 
 def _count_if(pred: Column) -> Column:
@@ -287,18 +288,27 @@ def coordinate_values(points: DataFrame) -> DataFrame:
 def box_statistics(points: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per (set_name, dim).
 
-    Pass one computes quartiles per group; pass two checks every value
-    against its group's fences (a join to one row per group).
+    Pass one computes quartiles per group (exact: distributed ranks; approx:
+    ``percentile_approx`` with rank error at most points/accuracy); pass two
+    checks every value against its group's fences (a join to one row per group).
     """
     v = coordinate_values(points)
     qs = [0.25, 0.5, 0.75]
-    q = F.percentile_approx("value", qs, accuracy) if approx else F.percentile("value", qs)
-    stats = v.groupBy("set_name", "dim").agg(F.count("value").alias("points"), q.alias("_q")).select(
-        "set_name", "dim", "points",
-        F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"),
-    )
+    if approx:
+        stats = v.groupBy("set_name", "dim").agg(
+            F.count("value").alias("points"), F.percentile_approx("value", qs, accuracy).alias("_q")
+        ).select(
+            "set_name", "dim", "points",
+            F.col("_q")[0].cast("double").alias("q1"),
+            F.col("_q")[1].cast("double").alias("median"),
+            F.col("_q")[2].cast("double").alias("q3"),
+        )
+    else:
+        # continuous values: distributed ranks instead of one buffer per group
+        stats = exact_quantiles(v, ["set_name", "dim"], "value", qs).select(
+            "set_name", "dim", F.col("n").alias("points"),
+            F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
+        )
     iqr = F.col("q3") - F.col("q1")
     fenced = stats.select(
         "set_name", "dim", (F.col("q1") - 1.5 * iqr).alias("lo_fence"), (F.col("q3") + 1.5 * iqr).alias("hi_fence")

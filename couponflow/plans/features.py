@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponflow.operators import entity, receipts
-from couponflow.operators.folds import FOLDS, TRAIN, history, label_rows, time_folds as _time_folds, with_fold_histories
+from couponflow.operators.folds import FOLDS, TRAIN, time_folds as _time_folds, with_fold_histories
 from couponflow.operators.logs import with_imputed_distance
 from couponflow.operators.reports import is_timely
 from couponflow.plans import inputs
 
 
 def _train_history(spark, data_dir, imputed: bool = False) -> DataFrame:
-    off = inputs.offline_rated(spark, data_dir)
+    hist = inputs.offline_history(spark, data_dir, TRAIN)
     if imputed:
-        off = with_imputed_distance(off)
-    return history(off, TRAIN)
+        # the fill value is the mean distance of the whole log, not of the window
+        hist = with_imputed_distance(hist, source=inputs.offline(spark, data_dir))
+    return hist
 
 
 def compact_merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online purchase and coupon counts per customer over the train history."""
-    return entity.online_user_counts(history(inputs.online(spark, data_dir), TRAIN))
+    return entity.online_user_counts(inputs.online_history(spark, data_dir, TRAIN))
 
 
 def redemption_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def row_coupon_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_labels(spark, data_dir) -> DataFrame:
-    return label_rows(inputs.offline(spark, data_dir), TRAIN)
+    return inputs.offline_labels(spark, data_dir, TRAIN)
 
 
 def receipt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +126,9 @@ def receipt_date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_since_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the last train-history purchase to each train label receipt."""
-    off = inputs.offline(spark, data_dir)
-    return receipts.days_since_history(label_rows(off, TRAIN), history(off, TRAIN))
+    return receipts.days_since_history(
+        inputs.offline_labels(spark, data_dir, TRAIN), inputs.offline_history(spark, data_dir, TRAIN, rated=False)
+    )
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from couponflow.operators.folds import (
+    TRAIN,
+    Fold,
+    history,
+    history_scan_filter,
+    label_rows,
+    label_scan_filter,
+)
 from couponflow.operators.logs import typed_offline, typed_online, typed_scoring, with_rate
 from couponflow.sources import read_table
 
@@ -16,6 +24,24 @@ def offline_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rate(offline(spark, data_dir))
 
 
+def offline_history(spark: SparkSession, data_dir: str, fold: Fold = TRAIN, rated: bool = True) -> DataFrame:
+    """Typed offline rows of a fold's history; the scan skips data past the window."""
+    raw = read_table(spark, data_dir, "offline_log").filter(history_scan_filter(fold))
+    typed = typed_offline(raw)
+    return history(with_rate(typed) if rated else typed, fold)
+
+
+def offline_labels(spark: SparkSession, data_dir: str, fold: Fold = TRAIN) -> DataFrame:
+    """Typed offline receipts of a fold's label window (pushed-down scan filter)."""
+    raw = read_table(spark, data_dir, "offline_log").filter(label_scan_filter(fold))
+    return label_rows(typed_offline(raw), fold)
+
+
+def online_history(spark: SparkSession, data_dir: str, fold: Fold = TRAIN) -> DataFrame:
+    raw = read_table(spark, data_dir, "online_log").filter(history_scan_filter(fold))
+    return history(typed_online(raw), fold)
+
+
 def online(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_online(read_table(spark, data_dir, "online_log"))
 
