@@ -67,3 +67,18 @@ def materialize(df, path: str):
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def pin(df):
+    """Compute ``df`` once and keep it in reliable checkpoint storage.
+
+    For plans that read one result twice and must see the very same rows
+    both times (for example partition ids after a range partitioning): a
+    lost executor then re-reads the checkpoint instead of recomputing
+    something slightly different.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    pinned = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return pinned
