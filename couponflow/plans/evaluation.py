@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from couponflow.functions import day_to_int
 from couponflow.operators import entity
-from couponflow.operators.folds import TRAIN, VALIDATION, history, label_rows
+from couponflow.operators.folds import TRAIN, VALIDATION, label_rows
 from couponflow.operators.metrics import auc_by_group, minmax_scaled, zscores
 from couponflow.operators.reports import is_timely
 from couponflow.plans import inputs
@@ -45,13 +45,13 @@ def grouped_auc_of(subs: DataFrame, typed_offline: DataFrame) -> DataFrame:
 
 def grouped_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-coupon AUC of the handed-in scores against validation outcomes."""
-    return grouped_auc_of(inputs.submissions(spark, data_dir), inputs.offline(spark, data_dir))
+    return grouped_auc_of(inputs.submissions(spark, data_dir), inputs.offline_labels(spark, data_dir, VALIDATION))
 
 
 def submission_grouped_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a score file (quarantining invalid lines) and report its mean per-coupon AUC."""
     subs = inputs.submissions(spark, data_dir)
-    receipts = validation_receipts(inputs.offline(spark, data_dir))
+    receipts = validation_receipts(inputs.offline_labels(spark, data_dir, VALIDATION))
     checked = checked_submission(subs, receipts)
     out = output_dir(spark, "submission_grouped_auc", data_dir)
     checked.filter(F.col("reason").isNotNull()).select(*KEYS, "score", "reason").write.mode("overwrite").parquet(
@@ -88,7 +88,7 @@ def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four compact merchant counts, standardised across merchants."""
-    hist = history(inputs.offline_rated(spark, data_dir), TRAIN).withColumn("distance_filled", F.col("distance"))
+    hist = inputs.offline_history(spark, data_dir, TRAIN).withColumn("distance_filled", F.col("distance"))
     m = entity.compact_merchant_features(hist).select("merchant_id", "buy_num", "user_num", "ps_num", "ss_num")
     cols = ["buy_num", "user_num", "ps_num", "ss_num"]
     return zscores(m, cols, suffix="_z").select("merchant_id", *[c + "_z" for c in cols])
