@@ -251,31 +251,32 @@ def _described_values(typed_offline: DataFrame) -> DataFrame:
 def describe_columns(typed_offline: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample sd, min, quartiles and max of distance, rate and delay.
 
-    Exact quartiles interpolate at ``q*(count-1)`` from distributed ranks.
-    ``approx=True`` uses ``percentile_approx`` (rank error at most
-    count/accuracy) in the same single aggregation as the moments.
+    Exact quartiles interpolate at ``q*(count-1)`` with Spark's ``percentile``,
+    whose buffer holds one counter per distinct value: distance classes,
+    discount rates and day delays have small domains, so this stays small at
+    any row count.  ``approx=True`` uses ``percentile_approx`` (rank error at
+    most count/accuracy).
     """
     qs = [0.25, 0.5, 0.75]
     v = _described_values(typed_offline)
-    moments = v.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        *([F.percentile_approx("value", qs, accuracy).alias("_q")] if approx else []),
-    )
-    if approx:
-        quarts = moments.select(
-            "column_name", *[F.col("_q")[i].cast("double").alias(f"p{int(q * 100)}") for i, q in enumerate(qs)]
+    q = F.percentile_approx("value", qs, accuracy) if approx else F.percentile("value", qs)
+    return (
+        v.groupBy("column_name")
+        .agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            q.alias("_q"),
+            F.max("value").alias("max"),
         )
-    else:
-        # each described column is one group: distributed ranks, no single-task buffer
-        quarts = exact_quantiles(v, ["column_name"], "value", qs).select(
-            "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+        .select(
+            "column_name", "count", "mean", "std", "min",
+            F.col("_q")[0].cast("double").alias("p25"),
+            F.col("_q")[1].cast("double").alias("p50"),
+            F.col("_q")[2].cast("double").alias("p75"),
+            "max",
         )
-    return moments.join(quarts, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 
