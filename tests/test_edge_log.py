@@ -10,7 +10,7 @@ from couponflow.operators.folds import TRAIN, history, label_rows
 from couponflow.operators.logs import typed_offline, with_imputed_distance
 from couponflow.sources.tables import OFFLINE_SCHEMA
 
-# row_id, user, merchant, coupon, spec, distance, received, used
+# A made-up log for the test: row_id, user, merchant, coupon, spec, distance, received, used
 EDGE_ROWS = [
     (1, 1, 10, 100, "20:1", 0, "20160105", "20160120"),
     (2, 1, 10, 100, "20:1", 1, "20160201", "20160217"),
