@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB dialect) that state what some jobs return.
+"""Statements (DuckDB dialect) that state what some jobs return.
 
 Each ``NAME.sql`` computes the result of the job ``NAME`` directly over the
 landed tables registered as views under their table names.  They are
@@ -14,5 +14,5 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

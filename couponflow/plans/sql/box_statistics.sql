@@ -1,4 +1,4 @@
--- box_statistics: reference statement for DuckDB over the landed tables as views.
+-- box_statistics: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH v AS (
   SELECT set_name, CAST(g.i AS INT) AS dim, coords[g.i] AS value
   FROM point_sets, generate_series(1, len(coords)) AS g(i)

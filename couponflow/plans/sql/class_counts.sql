@@ -1,4 +1,4 @@
--- class_counts: reference statement for DuckDB over the landed tables as views.
+-- class_counts: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH off AS (
   SELECT row_id, user_id, merchant_id, coupon_id,
          NULLIF(trim(discount_spec), '') AS spec,

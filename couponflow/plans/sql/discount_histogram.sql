@@ -1,4 +1,4 @@
--- discount_histogram: reference statement for DuckDB over the landed tables as views.
+-- discount_histogram: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH sco AS (
   SELECT row_id, user_id, merchant_id, coupon_id, NULLIF(trim(discount_spec), '') AS spec, distance,
          CASE WHEN regexp_full_match(trim(date_received), '[0-9]{8}')

@@ -1,4 +1,4 @@
--- discount_parse: reference statement for DuckDB over the landed tables as views.
+-- discount_parse: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH s AS (
   SELECT lower(NULLIF(trim(discount_spec), '')) AS spec FROM offline_log
   UNION ALL SELECT lower(NULLIF(trim(discount_spec), '')) FROM scoring_log

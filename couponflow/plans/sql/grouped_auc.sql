@@ -1,4 +1,4 @@
--- grouped_auc: reference statement for DuckDB over the landed tables as views.
+-- grouped_auc: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH off AS (
   SELECT user_id, coupon_id,
          CASE WHEN regexp_full_match(trim(date_received), '[0-9]{8}')

@@ -1,4 +1,4 @@
--- nearest_centroid: reference statement for DuckDB over the landed tables as views.
+-- nearest_centroid: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH ks AS (
   SELECT * FROM (VALUES ('s1', 3), ('s2', 5), ('s3', 2), ('s4', 3), ('s5', 2)) t(set_name, k)
 ), pts AS (

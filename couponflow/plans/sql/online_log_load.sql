@@ -1,4 +1,4 @@
--- online_log_load: reference statement for DuckDB over the landed tables as views.
+-- online_log_load: the expected result as a DuckDB statement over the landed tables (registered as views).
 SELECT row_id, user_id, merchant_id, action,
        NULLIF(trim(coupon_id), '') AS coupon_id, NULLIF(trim(discount_spec), '') AS discount_spec,
        CASE WHEN regexp_full_match(trim(date_received), '[0-9]{8}')

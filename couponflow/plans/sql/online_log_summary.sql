@@ -1,4 +1,4 @@
--- online_log_summary: reference statement for DuckDB over the landed tables as views.
+-- online_log_summary: the expected result as a DuckDB statement over the landed tables (registered as views).
 WITH onl AS (
   SELECT row_id, user_id, merchant_id, action,
          NULLIF(trim(coupon_id), '') AS coupon_id,

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a reference result."""
+"""Helpers to compare a Spark result with an expected result."""
 
 from __future__ import annotations
 
