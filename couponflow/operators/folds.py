@@ -55,6 +55,7 @@ def in_history(fold: Fold, include_unredeemed: bool = True) -> Column:
 
 
 def in_label(fold: Fold) -> Column:
+    """Label-window membership: a coupon received inside the window."""
     return F.coalesce(
         F.col("coupon_id").isNotNull()
         & F.col("date_received").between(F.lit(fold.label_start), F.lit(fold.label_end)),
@@ -63,10 +64,12 @@ def in_label(fold: Fold) -> Column:
 
 
 def history(df: DataFrame, fold: Fold = TRAIN, include_unredeemed: bool = True) -> DataFrame:
+    """Rows of a fold's history window."""
     return df.filter(in_history(fold, include_unredeemed))
 
 
 def label_rows(df: DataFrame, fold: Fold = TRAIN) -> DataFrame:
+    """Coupon receipts of a fold's label window."""
     return df.filter(in_label(fold))
 
 

@@ -72,6 +72,7 @@ def approx_log_summary(typed_offline: DataFrame, rsd: float = 0.01, exact_below:
 
 
 def online_log_summary(typed_online: DataFrame) -> DataFrame:
+    """Rows, customers, merchants, coupons, actions and receipt-day range of the online log."""
     action = F.col("action")
     return typed_online.agg(
         F.count("*").alias("rows"),
@@ -107,6 +108,7 @@ def null_rates(raw: DataFrame, day_columns=("date_received", "date_used"), spec_
 
 
 def class_counts(typed_offline: DataFrame) -> DataFrame:
+    """Redeemed, plain, unredeemed and other rows."""
     return typed_offline.agg(
         _count_if(is_redeemed()).alias("redeemed"),
         _count_if(is_plain()).alias("plain"),
@@ -161,14 +163,17 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 
 def discount_histogram(typed_scoring: DataFrame) -> DataFrame:
+    """Ten-bin histogram of the fraction paid."""
     return histogram(typed_scoring.select(discount_rate("discount_spec").alias("rate")), "rate")
 
 
 def distance_histogram(typed_scoring: DataFrame) -> DataFrame:
+    """Ten-bin histogram of distance."""
     return histogram(typed_scoring, "distance")
 
 
 def discount_kind_share(typed_scoring: DataFrame) -> DataFrame:
+    """Rows and share of spend-and-save against percentage specs."""
     specs = typed_scoring.filter(clean_spec("discount_spec").isNotNull())
     total = specs.select(F.count("*")).scalar()
     return (
@@ -179,6 +184,7 @@ def discount_kind_share(typed_scoring: DataFrame) -> DataFrame:
 
 
 def daily_receipts(typed: DataFrame) -> DataFrame:
+    """Rows per valid receipt day; days without receipts are absent."""
     return (
         typed.filter(F.col("date_received").isNotNull())
         .groupBy("date_received")
@@ -187,6 +193,7 @@ def daily_receipts(typed: DataFrame) -> DataFrame:
 
 
 def weekday_weekend_mean(typed: DataFrame) -> DataFrame:
+    """Observed days, receipts and mean receipts per day, weekdays against weekends."""
     daily = daily_receipts(typed)
     weekend = F.when(F.weekday("date_received") >= 5, 1).otherwise(0)
     return (
@@ -204,6 +211,7 @@ def is_timely(horizon: int = HORIZON_DAYS) -> Column:
 
 
 def daily_redemptions(typed_offline: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Timely redemptions per purchase day."""
     return (
         typed_offline.filter(is_timely(horizon))
         .groupBy("date_used")

@@ -38,6 +38,7 @@ def checked_submission(subs: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def grouped_auc_of(subs: DataFrame, typed_offline: DataFrame) -> DataFrame:
+    """Per-coupon AUC of the valid lines of ``subs`` against validation outcomes."""
     checked = checked_submission(subs, validation_receipts(typed_offline))
     valid = checked.filter(F.col("reason").isNull())
     return auc_by_group(valid, ["coupon_id"], "label", "score").filter(F.col("auc").isNotNull())

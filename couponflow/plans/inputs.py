@@ -17,10 +17,12 @@ from couponflow.sources import read_table
 
 
 def offline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed offline log."""
     return typed_offline(read_table(spark, data_dir, "offline_log"))
 
 
 def offline_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed offline log with ``rate``, the fraction paid."""
     return with_rate(offline(spark, data_dir))
 
 
@@ -38,21 +40,26 @@ def offline_labels(spark: SparkSession, data_dir: str, fold: Fold = TRAIN) -> Da
 
 
 def online_history(spark: SparkSession, data_dir: str, fold: Fold = TRAIN) -> DataFrame:
+    """Typed online rows of a fold's history (pushed-down scan filter)."""
     raw = read_table(spark, data_dir, "online_log").filter(history_scan_filter(fold))
     return history(typed_online(raw), fold)
 
 
 def online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed online log."""
     return typed_online(read_table(spark, data_dir, "online_log"))
 
 
 def scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed scoring log."""
     return typed_scoring(read_table(spark, data_dir, "scoring_log"))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point sets."""
     return read_table(spark, data_dir, "point_sets")
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-in score file."""
     return read_table(spark, data_dir, "submissions")

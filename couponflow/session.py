@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended(spark: SparkSession) -> SparkSession:
+    """Set the adaptive-execution options the jobs are designed for."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark
