@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.llm import mixing, quality_rules, quality_trees, secrets, toxicity
+from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, quality_rules, quality_trees, secrets, toxicity
 from couponflow.llm.learn import fold
 from couponflow.llm.storage import stored
 
@@ -56,3 +56,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(docs: DataFrame, held_out: F.Column, threshold: float) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, whose last quarter is replaced by
+    the start of the next document, and how alike they and the next document's are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lexicon = fingerprints.learn_lexicon(docs)
+    cut = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - cut), F.substr("following", F.lit(1), cut))
+    pairs = neighbours.with_next(docs, "doc_id", "text", "following").withColumn("edited", edited)
+    measured = pairs.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    return fingerprints.fingerprint_versions(measured, lexicon, "text", {"edited": "edited", "following": "next"}).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of documents that share four fifths of their five-word shingles."""
+    return ngram_join.jaccard_classes(_table(spark, data_dir, "documents"))
