@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, quality_rules, quality_trees, secrets, toxicity
+from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, quality_rules, quality_trees, secrets, subwords, toxicity
 from couponflow.llm.learn import fold
 from couponflow.llm.storage import stored
 
@@ -75,3 +77,14 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents that share four fifths of their five-word shingles."""
     return ngram_join.jaccard_classes(_table(spark, data_dir, "documents"))
+
+
+def piece_model(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as pieces of the SentencePiece vocabulary."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return subwords.encode(docs, piece_model()).select("doc_id", F.size("ids").alias("n_pieces"), "ids")

@@ -24,6 +24,8 @@ from couponflow.llm.text import Texts, hashes, mix, pieces, spans, texts_of, win
 FREQUENT = 1 << 16
 #: Sets that are compared with one other set in a block.
 BLOCK_ROWS = 128
+#: Times that every set is compared with one leading set before all remaining pairs are.
+LEAD_ROUNDS = 2
 
 
 class Sets(NamedTuple):
@@ -150,37 +152,72 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Two documents link when their sets of lower-cased word n-grams share ``percent`` of their union.
-    Equal sets are one row of the matrix, so copies never meet. First every set is compared with one
-    other that shares most of its opening n-grams, which joins most of each group. Then all pairs
-    that share an opening n-gram but are not joined yet are compared, so no link between groups is
-    lost. A document without words, or without an id, links with nothing.
+    Equal sets are one row of the matrix, so copies never meet. First every set is compared a few
+    times with one other that leads most of its opening n-grams, which joins most of each group.
+    Then all pairs that share enough opening n-grams but are not joined yet are compared, so no link
+    between groups is lost. A document without words, or without an id, links with nothing.
     """
     sets = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size)), "sets")
     nodes = stored(sets.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")), "nodes")
     opening = sets.where("node IS NOT NULL").select("node", F.explode("opening").alias("gram"))
-    shared = stored(opening.groupBy("gram").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last").drop("last"), "shared")
-    entries = stored(opening.join(shared, "gram").distinct(), "entries")
+    shared = stored(opening.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram"), "shared")
+    entries = stored(opening.join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").withColumn("component", F.col("node")), "entries")
 
     ids = entries.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("doc_id"))
     texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").select("node", "text"), "texts")
 
-    sizes = nodes.select("node", "n")
-    close = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-    with_sizes = lambda pairs: pairs.join(sizes.toDF("b", "n"), "b").join(sizes.toDF("a", "other_n"), "a").where(close)
-    votes = entries.where("node <> lead").groupBy(F.col("lead").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("votes"))
-    best = with_sizes(votes).groupBy("b").agg(F.max_by("a", F.struct("votes", "a")).alias("a"))
-    links = stored(confirmed(stored(best.select("a", "b"), "first-pairs"), texts, size, percent), "first-links")
-
-    joined = stored(components(links), "first-components")
-    placed = stored(entries.select("gram", "node").join(joined, "node", "left").select("gram", "node", F.coalesce("component", "node").alias("component")), "placed")
-    mixed = stored(placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram"), "mixed")
-    open_entries = stored(placed.join(mixed, "gram"), "open")
-    left, right = open_entries.toDF("gram", "a", "a_component"), open_entries.toDF("gram", "b", "b_component")
-    rest = left.join(right, "gram").where("a_component < b_component").select("a", "b").distinct()
-    more = stored(confirmed(stored(with_sizes(rest).select("a", "b"), "rest-pairs"), texts, size, percent), "rest-links")
-
-    classes = components(links.union(more))
-    lowest = stored(nodes.join(classes, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "classes")
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    for attempt in range(LEAD_ROUNDS):
+        pairs = stored(_pairs_with_leads(entries, attempt, percent), "lead-pairs")
+        links = stored(links.union(confirmed(pairs, texts, size, percent)), "links")
+        joined = stored(components(links), "joined")
+        entries = _undecided(entries.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    links = links.union(confirmed(stored(_pairs_between(entries, percent), "rest-pairs"), texts, size, percent))
+
+    lowest = stored(nodes.join(components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "classes")
     named = stored(lowest.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
     of_node = stored(lowest.join(named, "component").select("node", "component_id"), "components")
     return sets.select("doc_id", "n_shingles", "node").join(of_node, "node", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def _undecided(entries: DataFrame) -> DataFrame:
+    """The entries of n-grams whose sets are not all joined yet."""
+    entries = stored(entries, "entries")
+    mixed = stored(entries.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram"), "mixed")
+    return stored(entries.join(mixed, "gram"), "undecided")
+
+
+def _pairs_with_leads(entries: DataFrame, attempt: int, percent: int) -> DataFrame:
+    """Each set with one other (``a``) that is not joined with it and leads most of its n-grams.
+
+    Every n-gram is led by the set that a hash of the attempt picks.
+    """
+    order = F.xxhash64("node", F.lit(attempt))
+    leads = stored(entries.groupBy("gram").agg(*(F.min_by(c, order).alias(f"lead_{c}") for c in ("node", "n", "component"))), "leads")
+    votes = entries.join(leads, "gram").where(f"component <> lead_component AND {_sizes_fit('n', 'lead_n', percent)}").groupBy("node", "lead_node").agg(F.count("*").alias("votes"))
+    return votes.groupBy(F.col("node").alias("b")).agg(F.max_by("lead_node", F.struct("votes", "lead_node")).alias("a")).select("a", "b")
+
+
+def _sizes_fit(n: str, other: str, percent: int) -> str:
+    return f"100 * least({n}, {other}) >= {percent} * greatest({n}, {other})"
+
+
+def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different components whose shared opening n-grams reach the bound.
+
+    Sets of n and m n-grams are alike enough if they share at least ``percent / (100 + percent)`` of
+    n + m. Past the opening that ends first in the order, at most the rest of its set can be shared,
+    so the opening must hold what is missing.
+    """
+    left = entries.select("gram", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
+    right = entries.select("gram", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
+    overlap = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent) - 1e-9)
+    beyond = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
+    return (
+        left.join(right, "gram")
+        .where(f"a_component < b_component AND {_sizes_fit('a_n', 'b_n', percent)}")
+        .groupBy("a", "b", "a_n", "b_n")
+        .agg(F.count("*").alias("votes"))
+        .where(F.col("votes") >= overlap - beyond)
+        .select("a", "b")
+    )
