@@ -18,6 +18,7 @@ from couponflow.operators.logs import (
     is_received,
     is_redeemed,
 )
+from couponflow.session import pin
 
 
 def _count_if(pred):
@@ -237,15 +238,15 @@ def is_unredeemed_expr():
 def row_merchant_rates(typed: DataFrame) -> DataFrame:
     """Each log row with its merchant's redemptions, purchases and redemption rate.
 
-    Aggregated per merchant first, then joined back on the key: the hot
-    merchant is one aggregate row, and the join's skewed side is split by AQE.
+    Aggregated per merchant first, then joined back on the key.  The aggregate
+    is stored before the join, which lets AQE split the hot merchant's rows.
     """
     per_merchant = typed.groupBy("merchant_id").agg(
         zero_to_null(_count_if(is_redeemed())).alias("merchant_redeemed"),
         zero_to_null(_count_if(is_purchase())).alias("merchant_purchases"),
         _count_if(is_received()).alias("_received"),
     )
-    return typed.select("row_id", "merchant_id").join(per_merchant, "merchant_id", "left").select(
+    return typed.select("row_id", "merchant_id").join(pin(per_merchant), "merchant_id", "left").select(
         "row_id",
         "merchant_id",
         "merchant_redeemed",
@@ -257,7 +258,8 @@ def row_merchant_rates(typed: DataFrame) -> DataFrame:
 def row_coupon_rates(typed: DataFrame) -> DataFrame:
     """Each log row with its coupon's redemptions and redemptions per receipt.
 
-    Rows without a coupon are kept with nulls; missing coupons never match.
+    Rows without a coupon are kept with nulls; they bypass the join, as they
+    would all meet in one task.
     """
     per_coupon = (
         typed.filter(is_received())
@@ -267,9 +269,12 @@ def row_coupon_rates(typed: DataFrame) -> DataFrame:
             F.count("*").alias("_received"),
         )
     )
-    return typed.select("row_id", "coupon_id").join(per_coupon, "coupon_id", "left").select(
+    rows = typed.select("row_id", "coupon_id")
+    rated = rows.filter("coupon_id IS NOT NULL").join(pin(per_coupon), "coupon_id", "left").select(
         "row_id",
         "coupon_id",
         "coupon_used",
         safe_ratio("coupon_used", "_received").alias("coupon_used_rate"),
     )
+    bare = rows.filter("coupon_id IS NULL")
+    return rated.unionByName(bare, allowMissingColumns=True)

@@ -40,7 +40,7 @@ HORIZON_DAYS = 15
 
 
 def in_history(fold: Fold, include_unredeemed: bool = True) -> Column:
-    """History membership, written as a disjunction so it reaches the scan.
+    """History membership, written as a disjunction so it reaches the scan; null where no day is known.
 
     ``include_unredeemed=False`` keeps purchases only (receipts without a
     purchase never enter the history).
@@ -51,16 +51,12 @@ def in_history(fold: Fold, include_unredeemed: bool = True) -> Column:
         pred = pred | (
             used.isNull() & F.col("date_received").between(F.lit(fold.history_start), F.lit(fold.history_end))
         )
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 def in_label(fold: Fold) -> Column:
     """Label-window membership: a coupon received inside the window."""
-    return F.coalesce(
-        F.col("coupon_id").isNotNull()
-        & F.col("date_received").between(F.lit(fold.label_start), F.lit(fold.label_end)),
-        F.lit(False),
-    )
+    return F.col("coupon_id").isNotNull() & F.col("date_received").between(F.lit(fold.label_start), F.lit(fold.label_end))
 
 
 def history(df: DataFrame, fold: Fold = TRAIN, include_unredeemed: bool = True) -> DataFrame:

@@ -36,14 +36,16 @@ def log_summary(typed_scoring: DataFrame) -> DataFrame:
     )
 
 
-def approx_log_summary(typed_offline: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Headline counts with HyperLogLog++ distinct estimates.
+def approx_log_summary(typed_offline: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Headline counts with distinct keys estimated by HyperLogLog sketches, in one pass.
 
-    An estimate below ``exact_below`` is replaced by the exact count, which
-    is cheap exactly then (few distinct keys); this needs the estimates on the
-    driver first - three numbers.
+    A sketch holds few keys exactly and many within about one percent.
     """
-    est = typed_offline.agg(
+
+    def distinct(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_size)), F.lit(0)).alias(_DISTINCT_NAMES[column])
+
+    return typed_offline.agg(
         F.count("*").alias("rows"),
         F.count("coupon_id").alias("coupons"),
         F.count("date_received").alias("received"),
@@ -51,26 +53,13 @@ def approx_log_summary(typed_offline: DataFrame, rsd: float = 0.01, exact_below:
         F.min("date_received").alias("first_received"),
         F.max("date_received").alias("last_received"),
         F.max("date_used").alias("last_used"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct("merchant_id", rsd).alias("merchants"),
-        F.approx_count_distinct("coupon_id", rsd).alias("coupon_kinds"),
-    )
-    row = est.select("users", "merchants", "coupon_kinds").first()
-    small = {
-        name: col
-        for name, col in (("users", "user_id"), ("merchants", "merchant_id"), ("coupon_kinds", "coupon_id"))
-        if row is not None and row[name] < exact_below
-    }
-    if small:
-        est = est.withColumns(
-            {n: typed_offline.select(F.count_distinct(c)).scalar() for n, c in small.items()}
-        )
-    return est.select(
-        "rows", "coupons", "received", "used", "first_received", "last_received", "last_used",
-        "users", "merchants", "coupon_kinds",
+        *(distinct(column) for column in _DISTINCT_NAMES),
     )
 
 
+_DISTINCT_NAMES = {"user_id": "users", "merchant_id": "merchants", "coupon_id": "coupon_kinds"}
+
+
 def online_log_summary(typed_online: DataFrame) -> DataFrame:
     """Rows, customers, merchants, coupons, actions and receipt-day range of the online log."""
     action = F.col("action")

@@ -49,6 +49,20 @@ def grouped_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_auc_of(inputs.submissions(spark, data_dir), inputs.offline_labels(spark, data_dir, VALIDATION))
 
 
+def sorted_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores scaled to 0 to 1, written without a header in coupon and score order, and read back.
+
+    Null and non-finite scores are empty and come last in their coupon. The sort cuts the lines into
+    ranges, one part file each, so the files are in order by name and no task holds them all.
+    """
+    out = f"{output_dir(spark, 'sorted_prediction_file', data_dir)}/predictions"
+    finite = F.when(F.abs("score") < float("inf"), F.col("score"))
+    scaled = minmax_scaled(inputs.submissions(spark, data_dir).withColumn("score", finite), "score", "score")
+    lines = scaled.select(*KEYS, "score")
+    lines.orderBy("coupon_id", F.col("score").asc_nulls_last()).write.mode("overwrite").option("header", False).csv(out)
+    return spark.read.schema(lines.schema).csv(out)
+
+
 def submission_grouped_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a score file (quarantining invalid lines) and report its mean per-coupon AUC."""
     subs = inputs.submissions(spark, data_dir)

@@ -59,19 +59,32 @@ def running_counts(spark: SparkSession, source: str, out: str, kind: str, max_fi
     return _run(writer, f"{out}/_checkpoint", available_now)
 
 
+def _unwritten(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Rows whose ``row_id`` is in no other batch folder; only files with ids in the batch's range are read."""
+    low, high = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    if low is None or batch_id == 0:
+        return batch
+    written = batch.sparkSession.read.schema("row_id bigint, batch_id bigint").parquet(path)
+    others = written.where(F.col("row_id").between(low, high) & (F.col("batch_id") != batch_id))
+    return batch.join(others.select("row_id"), "row_id", "left_anti").select(*batch.columns)
+
+
 def stream_load_offline(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Append arriving offline-log files to the typed table and the quarantine.
 
     Each micro-batch writes into its own ``batch_id=`` folder with overwrite,
     so a batch replayed after a crash replaces its partial output instead of
-    doubling it.
+    doubling it.  Rows whose ``row_id`` an earlier batch has written are left
+    out, so a file that lands twice changes nothing.
     """
     raw = read_stream(spark, source, OFFLINE_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = _unwritten(batch.dropDuplicates(["row_id"]), f"{out}/typed", batch_id).persist()
         loaders.type_offline(batch, impute=False).write.mode("overwrite").parquet(f"{out}/typed/batch_id={batch_id}")
         loaders.offline_quarantine(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
 
     return _run(raw.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
 

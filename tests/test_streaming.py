@@ -59,3 +59,15 @@ def test_stream_load_writes_each_row_once(spark, data_root):
     n_raw = read_table(spark, data, "offline_log").count()
     assert typed.count() == n_raw
     assert typed.select("row_id").distinct().count() == n_raw
+
+
+def test_stream_load_ignores_a_file_that_lands_twice(spark, data_root):
+    landing, out = tempfile.mkdtemp(prefix="couponflow-land-"), tempfile.mkdtemp(prefix="couponflow-out-")
+    source = f"{data_root}/sf0.001/offline_log.parquet"
+    rows = spark.read.parquet(source).count()
+    os.symlink(source, os.path.join(landing, "first.parquet"))
+    jobs.stream_load_offline(spark, landing, out)
+    os.symlink(source, os.path.join(landing, "second.parquet"))
+    jobs.stream_load_offline(spark, landing, out)
+    typed = jobs.read_stream_table(spark, f"{out}/typed")
+    assert (typed.count(), typed.select("row_id").distinct().count()) == (rows, rows)
