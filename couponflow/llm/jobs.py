@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, quality_rules, quality_trees, secrets, subwords, toxicity
+from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, passages, quality_rules, quality_trees, secrets, subwords, toxicity
 from couponflow.llm.learn import fold
 from couponflow.llm.storage import stored
 
@@ -88,3 +88,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as pieces of the SentencePiece vocabulary."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return subwords.encode(docs, piece_model()).select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that stand earlier in the corpus."""
+    found = passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
