@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from couponflow.llm.storage import stored
 
 
-def _toward_minimum(edges: DataFrame) -> DataFrame:
-    """Each ``a`` of the edges with its smallest ``b``. It is stored, so that a join with it can split hot ``a``."""
-    return stored(edges.groupBy("a").agg(F.min("b").alias("low")), "minimum")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links`` (``a``, ``b``).
 
@@ -21,14 +16,12 @@ def components(links: DataFrame) -> DataFrame:
     on its component's smallest. The number of rounds grows with the logarithm of the longest path.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    # a finished component is a star: no node that others hang on hangs on one itself, or on two
+    while not (edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty() and edges.groupBy("a").count().where("count > 1").isEmpty()):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = both.join(_toward_minimum(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        down = stored(larger.distinct(), "larger")
-        hung = down.join(_toward_minimum(down), "a")
-        smaller = hung.select("a", F.col("low").alias("b")).union(hung.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        edges = stored(smaller.distinct(), "links")
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+        # stored, so that the join can split a node with very many neighbours
+        lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")), "minimum")
+        down = stored(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "larger")
+        hung = down.join(down.groupBy("a").agg(F.min("b").alias("low")), "a")
+        edges = stored(hung.select("a", F.col("low").alias("b")).union(hung.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

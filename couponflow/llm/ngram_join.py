@@ -24,8 +24,6 @@ from couponflow.llm.text import Texts, hashes, mix, pieces, spans, texts_of, win
 FREQUENT = 1 << 16
 #: Sets that are compared with one other set in a block.
 BLOCK_ROWS = 128
-#: Times that every set is compared with one leading set before all remaining pairs are.
-LEAD_ROUNDS = 2
 
 
 class Sets(NamedTuple):
@@ -152,10 +150,9 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Two documents link when their sets of lower-cased word n-grams share ``percent`` of their union.
-    Equal sets are one row of the matrix, so copies never meet. First every set is compared a few
-    times with one other that leads most of its opening n-grams, which joins most of each group.
-    Then all pairs that share enough opening n-grams but are not joined yet are compared, so no link
-    between groups is lost. A document without words, or without an id, links with nothing.
+    Equal sets are one row of the matrix, so copies never meet. First every set is compared with the
+    one other that leads most of its opening n-grams. Then all pairs that share enough opening
+    n-grams and do not hang on the same lead are compared, so no link between groups is lost. A document without words, or without an id, links with nothing.
     """
     sets = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size)), "sets")
     nodes = stored(sets.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")), "nodes")
@@ -166,12 +163,9 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ids = entries.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("doc_id"))
     texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").select("node", "text"), "texts")
 
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    for attempt in range(LEAD_ROUNDS):
-        pairs = stored(_pairs_with_leads(entries, attempt, percent), "lead-pairs")
-        links = stored(links.union(confirmed(pairs, texts, size, percent)), "links")
-        joined = stored(components(links), "joined")
-        entries = _undecided(entries.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    links = stored(confirmed(stored(_pairs_with_leads(entries, percent), "lead-pairs"), texts, size, percent), "lead-links")
+    led = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    entries = _undecided(entries.drop("component").join(led, "node", "left").withColumn("component", F.coalesce("component", "node")))
     links = links.union(confirmed(stored(_pairs_between(entries, percent), "rest-pairs"), texts, size, percent))
 
     lowest = stored(nodes.join(components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "classes")
@@ -181,20 +175,16 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
-    """The entries of n-grams whose sets are not all joined yet."""
+    """The entries of n-grams whose sets do not all hang on one lead."""
     entries = stored(entries, "entries")
     mixed = stored(entries.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram"), "mixed")
     return stored(entries.join(mixed, "gram"), "undecided")
 
 
-def _pairs_with_leads(entries: DataFrame, attempt: int, percent: int) -> DataFrame:
-    """Each set with one other (``a``) that is not joined with it and leads most of its n-grams.
-
-    Every n-gram is led by the set that a hash of the attempt picks.
-    """
-    order = F.xxhash64("node", F.lit(attempt))
-    leads = stored(entries.groupBy("gram").agg(*(F.min_by(c, order).alias(f"lead_{c}") for c in ("node", "n", "component"))), "leads")
-    votes = entries.join(leads, "gram").where(f"component <> lead_component AND {_sizes_fit('n', 'lead_n', percent)}").groupBy("node", "lead_node").agg(F.count("*").alias("votes"))
+def _pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set with the one other (``a``) that leads most of its n-grams, as the smallest node that has them."""
+    leads = stored(entries.groupBy("gram").agg(F.min("node").alias("lead_node"), F.min_by("n", "node").alias("lead_n")), "leads")
+    votes = entries.join(leads, "gram").where(f"node <> lead_node AND {_sizes_fit('n', 'lead_n', percent)}").groupBy("node", "lead_node").agg(F.count("*").alias("votes"))
     return votes.groupBy(F.col("node").alias("b")).agg(F.max_by("lead_node", F.struct("votes", "lead_node")).alias("a")).select("a", "b")
 
 
