@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from couponflow.llm.storage import stored
@@ -317,19 +318,21 @@ def encode(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> DataF
 def _encode_long(texts: DataFrame, model: str, size: int) -> DataFrame:
     """``key`` and ``ids`` of long texts, by chunks that are spread over the cluster."""
     fields = "key bigint, part int, text string, low int, high int, first boolean, last boolean"
+    matrices = "key bigint, part int, steps array<struct<entry: bigint, exit: bigint, score: double>>"
+    chunk_rows, matrix_rows = (to_arrow_schema(StructType.fromDDL(x)) for x in (fields, matrices))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = vocabulary(model).longest
         for batch in batches:
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
                 found = chunks(marked(text.as_py()), size, context)
-                yield pa.RecordBatch.from_pylist([{"key": key, "part": k, **c._asdict()} for k, c in enumerate(found)], _arrow(fields))
+                yield pa.RecordBatch.from_pylist([{"key": key, "part": k, **c._asdict()} for k, c in enumerate(found)], chunk_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             matrix = Chunk(**{f: row[f] for f in Chunk._fields}).matrix(vocabulary(model))
             steps = [{"entry": _packed(e), "exit": _packed(x), "score": s} for e, exits in matrix.items() for x, s in exits.items()]
-            yield pa.RecordBatch.from_pylist([{"key": row["key"], "part": row["part"], "steps": steps}], _arrow(matrices))
+            yield pa.RecordBatch.from_pylist([{"key": row["key"], "part": row["part"], "steps": steps}], matrix_rows)
 
     def follow(group: pa.Table) -> pa.Table:
         found: list[Matrix] = []
@@ -345,7 +348,6 @@ def _encode_long(texts: DataFrame, model: str, size: int) -> DataFrame:
             ids = Chunk(**{f: row[f] for f in Chunk._fields}).trace(vocabulary(model), _unpacked(row["entry"]), _unpacked(row["exit"]))
             yield pa.RecordBatch.from_arrays([pa.array([row["key"]]), pa.array([row["part"]], pa.int32()), _lists([ids])], ["key", "part", "ids"])
 
-    matrices = "key bigint, part int, steps array<struct<entry: bigint, exit: bigint, score: double>>"
     parts = stored(texts.mapInArrow(cut, fields).repartition("key", "part"), "chunks")
     borders = parts.mapInArrow(measure, matrices).groupBy("key").applyInArrow(follow, "key bigint, part int, entry bigint, exit bigint")
     traced = parts.join(borders, ["key", "part"]).mapInArrow(trace, "key bigint, part int, ids array<int>")
@@ -353,12 +355,6 @@ def _encode_long(texts: DataFrame, model: str, size: int) -> DataFrame:
     return traced.groupBy("key").agg(F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
 
 
-def _arrow(ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
 def _packed(state: State) -> int:
     """A state as one number: the place, then the piece, which may be negative or missing."""
     return state[0] << 32 | (0 if state[1] is None else state[1] + (1 << 22))
