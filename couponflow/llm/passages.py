@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from couponflow.llm.storage import stored
 from couponflow.llm.suffixes import equal_runs
-from couponflow.llm.text import SAME, Texts, hashes, pieces, texts_of
+from couponflow.llm.text import SAME, Texts, hashes, mix, per_text, pieces, texts_of
 
 WINDOW = 100
 GRAM = 32
@@ -73,8 +73,21 @@ def repeated_starts(found: list[tuple[int, bytes]]) -> list[tuple[int, int, int]
     return out
 
 
+def _first_in_text(gram: np.ndarray, owner: np.ndarray, stretches: list[bytes]) -> np.ndarray:
+    """True for stretches that do not stand earlier in their own text."""
+    seen: set[tuple[int, bytes]] = set()
+    new = np.ones(len(stretches), bool)
+    _, at, times = np.unique(per_text(gram, owner), return_inverse=True, return_counts=True)
+    for i in np.flatnonzero(times[at] > 1).tolist():
+        key = (owner[i], stretches[i])
+        new[i] = key not in seen
+        seen.add(key)
+    return new
+
+
 def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk through stretches sorted by anchor; one anchor's may span batches."""
+    """Walk through stretches sorted by anchor; one anchor's may span batches. Rows without bytes are
+    known to be repeated and pass."""
     current, rows = None, []
 
     def close() -> pa.RecordBatch:
@@ -82,6 +95,9 @@ def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i, _, _ in spans], pa.int64()), pa.array([a for _, a, _ in spans], pa.int64()), pa.array([b + WINDOW for _, _, b in spans], pa.int64())], ["doc_id", "low", "high"])
 
     for batch in batches:
+        known = batch.filter(batch.column("stretch").is_null())
+        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("doc_id", "start", "high")], ["doc_id", "low", "high"])
+        batch = batch.filter(batch.column("stretch").is_valid())
         for gram, doc_id, start, text in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc_id", "start", "stretch"))):
             if gram != current:
                 if len(rows) > 1:
@@ -117,14 +133,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             wanted = [np.isin(low[owner == i] - texts.offsets[i], x) for i, x in enumerate(batch.column("starts").to_pylist())]
             kept = np.flatnonzero(np.concatenate(wanted)) if wanted else np.zeros(0, int)
             whole = texts.data.tobytes()
-            for part in np.array_split(kept, len(kept) // 20_000 + 1):
-                stretches = pa.array([whole[a : b + WINDOW] for a, b in zip(low[part].tolist(), high[part].tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(gram[part].view(np.int64)), batch.column("doc_id").take(pa.array(owner[part])), pa.array(low[part] - texts.offsets[owner[part]]), stretches], ["gram", "doc_id", "start", "stretch"])
+            stretches = [whole[a : b + WINDOW] for a, b in zip(low[kept].tolist(), high[kept].tolist())]
+            new = _first_in_text(gram[kept], owner[kept], stretches)
+            start, end = low[kept] - texts.offsets[owner[kept]], high[kept] + WINDOW - texts.offsets[owner[kept]]
+            # repeats within a text are known here; other anchors spread them over the tasks
+            spread = np.where(new, gram[kept], mix(per_text(start.astype(np.uint64), owner[kept])))
+            text = pa.array([x if n else None for x, n in zip(stretches, new)], pa.binary())
+            rows = [pa.array(spread.view(np.int64)), batch.column("doc_id").take(pa.array(owner[kept])), pa.array(start), pa.array(end), text]
+            found = pa.RecordBatch.from_arrays(rows, ["gram", "doc_id", "start", "high", "stretch"])
+            for at in range(0, len(kept), 20_000):
+                yield found.slice(at, 20_000)
 
     places = docs.mapInArrow(find, "gram bigint, doc_id bigint, start int")
     repeated = stored(places.groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
     wanted = places.join(repeated, "gram").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    stretches = docs.join(stored(wanted, "starts"), "doc_id").mapInArrow(cut, "gram bigint, doc_id bigint, start bigint, stretch binary")
+    stretches = docs.join(stored(wanted, "starts"), "doc_id").mapInArrow(cut, "gram bigint, doc_id bigint, start bigint, high bigint, stretch binary")
     ordered = stretches.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
     spans = ordered.mapInArrow(_marked_rows, "doc_id bigint, low bigint, high bigint").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     marks = stored(spans.unionByName(copies.withColumn("spans", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))))), "spans")
