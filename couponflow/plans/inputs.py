@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couponflow.operators.folds import (
     TRAIN,
@@ -16,6 +17,17 @@ from couponflow.operators.logs import typed_offline, typed_online, typed_scoring
 from couponflow.sources import read_table
 
 
+def version(spark: SparkSession, data_dir: str) -> str:
+    """Name of the folder and state of its coupon logs: it changes when files are added or replaced.
+
+    Only names, sizes and times of the files are read.
+    """
+    paths = [f"{data_dir}/{log}.parquet" for log in ("offline_log", "online_log", "scoring_log")]
+    files = spark.read.format("binaryFile").load(paths)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{data_dir.rstrip('/')}#{state[0]}#{state[1]}"
+
+
 def offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed offline log."""
     return typed_offline(read_table(spark, data_dir, "offline_log"))

@@ -28,14 +28,12 @@ def scored_stream(raw: DataFrame, model: GBTClassificationModel, tables: dict, c
     typed = with_rate(typed_scoring(raw)).withColumn(
         "distance_filled", F.coalesce(F.col("distance"), F.lit(consts["distance_mean"]).cast("int"))
     )
-    rows = compact.receipt_rows(typed, False, stats=_lit_struct(consts["min_cost"]), keep=("row_id",))
+    rows = compact.receipt_rows(typed, False, keep=("row_id",))
     joined = compact.joined_fold(rows, tables, globals_struct=_lit_struct(consts["globals"]))
-    filled = joined.select(
-        "row_id", *compact.KEYS,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(consts["means"][c]).cast("double")).alias(c)
-          for c in compact.FEATURES],
+    filled = compact.filled(joined, consts["means"], ("row_id", *compact.KEYS))
+    return boosting.score(model, compact.scaled(filled, consts["scale"]), compact.FEATURES).select(
+        "row_id", *compact.KEYS, "score"
     )
-    return boosting.score(model, filled, compact.FEATURES).select("row_id", *compact.KEYS, "score")
 
 
 def score_receipts(spark: SparkSession, source: str, out: str, model_path: str, tables: dict, consts: dict,
