@@ -151,12 +151,13 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Two documents link when their sets of lower-cased word n-grams share ``percent`` of their union.
     Equal sets are one row of the matrix, so copies never meet. First every set is compared with the
-    one other that leads most of its opening n-grams. Then all pairs that share enough opening
-    n-grams and do not hang on the same lead are compared, so no link between groups is lost. A document without words, or without an id, links with nothing.
+    one other that leads most of its opening n-grams. Then all pairs that share an early
+    n-gram and do not hang on the same lead are compared, so no link between groups is lost. A
+    document without words, or without an id, links with nothing.
     """
     sets = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size)), "sets")
     nodes = stored(sets.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")), "nodes")
-    opening = sets.where("node IS NOT NULL").select("node", F.explode("opening").alias("gram"))
+    opening = sets.where("node IS NOT NULL").select("node", F.posexplode("opening").alias("place", "gram"))
     shared = stored(opening.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram"), "shared")
     entries = stored(opening.join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").withColumn("component", F.col("node")), "entries")
 
@@ -182,8 +183,9 @@ def _undecided(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
-    """Each set with the one other (``a``) that leads most of its n-grams, as the smallest node that has them."""
-    leads = stored(entries.groupBy("gram").agg(F.min("node").alias("lead_node"), F.min_by("n", "node").alias("lead_n")), "leads")
+    """Each set with the one other (``a``) that leads most of its n-grams. An n-gram's lead has the
+    fewest rarer ones before it: a text that others were edited from comes before its versions."""
+    leads = stored(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("lead")).select("gram", F.col("lead.node").alias("lead_node"), F.col("lead.n").alias("lead_n")), "leads")
     votes = entries.join(leads, "gram").where(f"node <> lead_node AND {_sizes_fit('n', 'lead_n', percent)}").groupBy("node", "lead_node").agg(F.count("*").alias("votes"))
     return votes.groupBy(F.col("node").alias("b")).agg(F.max_by("lead_node", F.struct("votes", "lead_node")).alias("a")).select("a", "b")
 
@@ -193,21 +195,11 @@ def _sizes_fit(n: str, other: str, percent: int) -> str:
 
 
 def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different components whose shared opening n-grams reach the bound.
+    """All pairs of sets of different components that an opening n-gram leaves alike enough.
 
-    Sets of n and m n-grams are alike enough if they share at least ``percent / (100 + percent)`` of
-    n + m. Past the opening that ends first in the order, at most the rest of its set can be shared,
-    so the opening must hold what is missing.
+    Sets of n and m n-grams must share ``percent / (100 + percent)`` of n + m. All of these stand
+    at or behind the first shared one, so both sets must have room for them from its place on.
     """
-    left = entries.select("gram", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
-    right = entries.select("gram", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-    overlap = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent) - 1e-9)
-    beyond = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
-    return (
-        left.join(right, "gram")
-        .where(f"a_component < b_component AND {_sizes_fit('a_n', 'b_n', percent)}")
-        .groupBy("a", "b", "a_n", "b_n")
-        .agg(F.count("*").alias("votes"))
-        .where(F.col("votes") >= overlap - beyond)
-        .select("a", "b")
-    )
+    left, right = (entries.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "n", "place"))) for side in "ab")
+    room = f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
+    return left.join(right, "gram").where(f"a_component < b_component AND {room}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
