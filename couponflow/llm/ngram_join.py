@@ -104,11 +104,11 @@ def document_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, node bigint, n_shingles bigint, opening array<bigint>")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets have ``percent`` of their union in common.
 
     Each block multiplies the row of one ``a`` with up to about ``BLOCK_ROWS`` rows ``b``; a hot
-    ``a`` gets several blocks. ``texts`` has ``node`` and ``text``.
+    ``a`` gets several blocks. ``nodes`` has each ``node`` with the ``doc_id`` that holds its text.
     """
     blocks = stored(pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "blocks")
     rows = pairs.join(blocks, "a").select(F.col("b").alias("node"), "a", F.pmod(F.xxhash64("b"), "blocks").cast("int").alias("block"), F.lit(1).alias("part"))
@@ -138,7 +138,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(node[linked])], ["a", "b"])
 
     return (
-        texts.join(rows.union(leads), "node")
+        docs.select("doc_id", "text")
+        .join(rows.union(leads).join(nodes, "node"), "doc_id")
         .select("a", "block", "part", "node", "text")
         .repartition("a", "block")
         .sortWithinPartitions("a", "block", "part")
@@ -161,13 +162,11 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shared = stored(opening.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram"), "shared")
     entries = stored(opening.join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").withColumn("component", F.col("node")), "entries")
 
-    ids = entries.select("node").distinct().join(nodes, "node").select("node", F.col("first_id").alias("doc_id"))
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").select("node", "text"), "texts")
-
-    links = stored(confirmed(stored(_pairs_with_leads(entries, percent), "lead-pairs"), texts, size, percent), "lead-links")
+    ids = nodes.select("node", F.col("first_id").alias("doc_id"))
+    links = stored(confirmed(stored(_pairs_with_leads(entries, percent), "lead-pairs"), docs, ids, size, percent), "lead-links")
     led = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
     entries = _undecided(entries.drop("component").join(led, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    links = links.union(confirmed(stored(_pairs_between(entries, percent), "rest-pairs"), texts, size, percent))
+    links = links.union(confirmed(stored(_pairs_between(entries, percent), "rest-pairs"), docs, ids, size, percent))
 
     lowest = stored(nodes.join(components(links), "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "classes")
     named = stored(lowest.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
@@ -185,21 +184,23 @@ def _undecided(entries: DataFrame) -> DataFrame:
 def _pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
     """Each set with the one other (``a``) that leads most of its n-grams. An n-gram's lead has the
     fewest rarer ones before it: a text that others were edited from comes before its versions."""
-    leads = stored(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("lead")).select("gram", F.col("lead.node").alias("lead_node"), F.col("lead.n").alias("lead_n")), "leads")
-    votes = entries.join(leads, "gram").where(f"node <> lead_node AND {_sizes_fit('n', 'lead_n', percent)}").groupBy("node", "lead_node").agg(F.count("*").alias("votes"))
-    return votes.groupBy(F.col("node").alias("b")).agg(F.max_by("lead_node", F.struct("votes", "lead_node")).alias("a")).select("a", "b")
-
+    first = F.min(F.struct("place", "node", "n")).alias("lead")
+    leads = stored(entries.groupBy("gram").agg(first).select("gram", *(F.col(f"lead.{c}").alias(f"a_{c}") for c in ("node", "n", "place"))), "leads")
+    sets = entries.select("gram", *(F.col(c).alias(f"b_{c}") for c in ("node", "n", "place")))
+    votes = sets.join(leads, "gram").where("a_node <> b_node").groupBy("a_node", "b_node").agg(F.count("*").alias("votes"), F.bool_or(F.expr(_room(percent))).alias("room")).where("room")
+    return votes.groupBy(F.col("b_node").alias("b")).agg(F.max_by("a_node", F.struct("votes", "a_node")).alias("a")).select("a", "b")
 
-def _sizes_fit(n: str, other: str, percent: int) -> str:
-    return f"100 * least({n}, {other}) >= {percent} * greatest({n}, {other})"
 
-
-def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different components that an opening n-gram leaves alike enough.
+def _room(percent: int) -> str:
+    """Whether two sets can be alike enough if a shared n-gram is the first one they share.
 
     Sets of n and m n-grams must share ``percent / (100 + percent)`` of n + m. All of these stand
     at or behind the first shared one, so both sets must have room for them from its place on.
     """
+    return f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
+
+
+def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different components that share an n-gram with room behind it."""
     left, right = (entries.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "n", "place"))) for side in "ab")
-    room = f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
-    return left.join(right, "gram").where(f"a_component < b_component AND {room}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    return left.join(right, "gram").where(f"a_component < b_component AND {_room(percent)}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
