@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from couponflow.llm.text import Texts, hashes, mix, per_text, pieces, spans, texts_of
+from couponflow.llm.ngram_join import ngram_sets
+from couponflow.llm.storage import stored
+from couponflow.llm.text import Texts, hashes, mix, per_text, pieces, spans, texts_of, windows
 
 #: Counters of document frequency. Terms share them by hash, so the table has this size for any corpus.
 COUNTERS = 1 << 18
@@ -20,6 +22,11 @@ MIN_SHARE, MAX_SHARE = 1e-6, 0.02
 #: Subsets of the lexicon at each rate, and hexadecimal digits that each one's hash takes.
 SUBSETS, DIGITS = 64, 3
 _EMPTY = "." * DIGITS
+#: A text with a smaller share of its terms in the band uses all of them. An edit of a quarter rarely lifts a text without any over it.
+LEAST_IN_BAND = 0.2
+#: Near copies are found by this many keys, each made of so many smallest hashes of word triples.
+KEYS, KEY_HASHES = 16, 3
+_ORDERS = mix(np.arange(1, KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +46,7 @@ class Lexicon(NamedTuple):
     kept: np.ndarray
 
     def fingerprints(self, texts: Texts) -> list[str]:
-        """One fingerprint per text; a text without terms in the band uses all its terms.
+        """One fingerprint per text; a text with few terms in the band uses all its terms.
 
         A term falls into one of ``SUBSETS`` subsets, and stays in their thinned versions with half
         the chance at each rate. A text shows the two rates at which its subsets hold about one term
@@ -49,7 +56,7 @@ class Lexicon(NamedTuple):
         count = len(texts.offsets) - 1
         term, owner = _terms(texts)
         band = self.kept[(term >> np.uint64(46)).astype(int)]
-        band |= np.bincount(owner[band], minlength=count)[owner] == 0
+        band |= (np.bincount(owner[band], minlength=count) < LEAST_IN_BAND * np.bincount(owner, minlength=count))[owner]
         term, owner = term[band], owner[band]
         total = np.bincount(owner, minlength=count)
         rate = np.ceil(np.log2(np.maximum(1, total / SUBSETS))).astype(int)
@@ -81,8 +88,38 @@ def likeness(left: str, right: str) -> float:
     return sum(held) / len(held) if held else 0.0
 
 
+def copy_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """``KEYS`` hashes of each text that has words, and the text of each. Texts that share most of
+    their word triples are likely to share a key, others are not."""
+    sets = ngram_sets(texts, 3)
+    filled = np.flatnonzero(sets.size)
+    if not len(filled):
+        return np.zeros(0, np.uint64), filled
+    least = [np.minimum.reduceat(sets.gram * order, sets.first[filled]) for order in _ORDERS]
+    keys = [windows(np.array(least[k : k + KEY_HASHES]).T.ravel(), KEY_HASHES)[::KEY_HASHES] for k in range(0, len(least), KEY_HASHES)]
+    return np.concatenate([mix(key + np.uint64(k)) for k, key in enumerate(keys)]), np.tile(filled, KEYS)
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that are copies or near copies of one with a smaller id, or have no words."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            key, owner = copy_keys(texts_of(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["key", "doc_id"])
+
+    first = docs.select("doc_id", "text").mapInArrow(find, "key bigint, doc_id bigint").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    new = first.groupBy("doc_id").count().where(F.col("count") >= KEYS)
+    return docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(new, "doc_id", "left_anti")
+
+
 def learn_lexicon(docs: DataFrame) -> Lexicon:
-    """Count over all documents how many hold each term, and keep the counters within the band."""
+    """Count how many documents hold each term, and keep the counters within the band.
+
+    Copies and near copies count as one document, so the terms of a text stay rare however often it
+    was copied.
+    """
+    docs = docs.select("doc_id", "text").join(stored(later_copies(docs), "later-copies"), "doc_id", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, rows = np.zeros(COUNTERS, np.int64), 0

@@ -1,6 +1,7 @@
 """Near-duplicate classes, repeated passages and fingerprints against brute force."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -78,3 +79,21 @@ def test_fingerprints_tell_versions_from_neighbours(docs, corpus):
     found = fingerprints.fingerprint_versions(pairs.selectExpr("doc_id", "text", "text AS same", "following"), lexicon, "text", {"same": "same", "following": "next"}).collect()
     assert all(r.near_same == 1 and r.fingerprint == r.same_fingerprint and 0 <= r.near_next <= 1 for r in found)
     assert len({(hashlib.sha256(rows[r.doc_id].text.encode()).digest(), r.fingerprint) for r in found}) == len(set(texts))
+
+
+@pytest.mark.parametrize("changed", [0, 6])
+def test_fingerprints_of_a_text_that_a_third_of_the_rows_copy(spark, changed):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(20_000)]
+    prose = lambda n: [rng.choice(words) for _ in range(n)]
+    copied, rows = prose(200), []
+    for i in range(600):
+        text = prose(200)
+        if i % 3 == 0:
+            at = rng.randrange(200 - changed)
+            text = copied[:at] + text[:changed] + copied[at + changed :]
+        rows.append((i, " ".join(text), " ".join(text[:150] + prose(50)), " ".join(copied)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, edited string, copied string")
+    found = fingerprints.fingerprint_versions(docs, fingerprints.learn_lexicon(docs), "text", {"edited": "edited", "copied": "copied"}).collect()
+    assert min(r.near_edited for r in found) > 0.2
+    assert all((r.near_copied > 0.7) == (r.doc_id % 3 == 0) for r in found)
