@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from couponflow.llm.storage import stored
 
-#: Path segments that a pattern may name after the host.
-PATH_SEGMENTS = 3
 
-
-def url_keys(url: str | Column) -> Column:
-    """All patterns that cover a URL: its host, every parent domain, and the host with up to
-    ``PATH_SEGMENTS`` leading path segments. Scheme, user, port, query and letter case do not count.
-    A null or hostless URL has none."""
+def url_keys(url: str | Column, depth: int | None = None) -> Column:
+    """All patterns that cover a URL: its host, every parent domain, and the host with each number of
+    leading path segments, up to ``depth`` if no pattern names more. Scheme, user, port, query and
+    letter case do not count. A null or hostless URL has none."""
     url = F.col(url) if isinstance(url, str) else url
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)[^/?#]*([^?#]*)"
     labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, parts, 1)), F.lit(".")), r"\.")
-    segments = F.filter(F.split(F.regexp_extract(url, parts, 2), "/"), lambda s: s != "")
+    segments = F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda s: s != "")
     host = F.array_join(labels, ".")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    paths = F.transform(F.slice(segments, 1, PATH_SEGMENTS), lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(segments, 1, i + 1), "/")))
+    paths = F.transform(segments if depth is None else F.slice(segments, 1, depth), lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(segments, 1, i + 1), "/")))
     return F.when(host != "", F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
 
 
@@ -47,10 +44,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = captures.drop("pattern", "verdict", "kept")
     intervals = stored(validity(entries).withColumnRenamed("listed_on", "since"), "url-intervals")
+    depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
     fetched = captures.select("url", "fetched_on").where("url IS NOT NULL AND fetched_on IS NOT NULL").distinct()
     active = (F.col("fetched_on") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_on") < F.col("until")))
     found = (
-        fetched.withColumn("pattern", F.explode(url_keys("url")))
+        fetched.withColumn("pattern", F.explode(url_keys("url", depth)))
         .join(intervals, "pattern")
         .where(active)
         .groupBy("url", "fetched_on")
