@@ -35,7 +35,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Base64 of a DER sequence or of an SSH key begins with M or AAAA or b3Blb; long keys are wrapped in lines.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3Blb)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3Blb)[A-Za-z0-9+/]{30,}")
+_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/]+)")
+_PADDING = re.compile("={0,2}")
+_SSH_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-")
+_SSH_PRIVATE = b"openssh-key-v1\0"
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
 
 
@@ -87,18 +91,79 @@ def _members_fit(body: bytes) -> bool:
     return True
 
 
-def ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key, or length-prefixed fields that start with a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    fields = []
-    while data:
-        size = int.from_bytes(data[:4], "big")
-        if len(data) < 4 or size > len(data) - 4:
-            return False
-        fields.append(data[4 : 4 + size])
-        data = data[4 + size :]
-    return len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-sha2-", b"sk-"))
+class _Lines:
+    """Base64 that may go on in the lines below, read only as far as asked for."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self.text, self.end, self.digits = text, end, text[start:end]
+        self.borders = {end - start: end}
+
+    def first(self, size: int) -> bytes:
+        """The first bytes, fewer if there are no more lines."""
+        wanted, more, count = -(-size * 4 // 3), [], len(self.digits)
+        while count < wanted and (line := _NEXT_LINE.match(self.text, self.end)):
+            more.append(line[1])
+            count, self.end = count + len(line[1]), line.end()
+            self.borders[count] = self.end
+        if more:
+            self.digits += "".join(more)
+        digits = self.digits[:wanted]
+        return _from_base64(digits[: len(digits) - (len(digits) % 4 == 1)])[:size]
+
+    def border(self, size: int) -> int | None:
+        """Where the line ends whose last digit completes so many bytes; None if no line does."""
+        end = self.borders.get(-(-size * 4 // 3))
+        return end and _PADDING.match(self.text, end).end()
+
+    def field(self, start: int) -> int | None:
+        """End of the length-prefixed field at a byte, None if it does not fit."""
+        head = self.first(start + 4)
+        end = start + 4 + int.from_bytes(head[start:], "big")
+        return end if len(head) == start + 4 and len(self.first(end)) == end else None
+
+
+def encoded_key(text: str, start: int, end: int) -> tuple[str, int] | None:
+    """Kind and end of the key whose base64 begins with the given stretch of a line, None if there is none.
+
+    The key says how long it is, so words in the lines below are not taken for a part of it.
+    """
+    lines = _Lines(text, start, end)
+    head = lines.first(24)
+    if head[0] == 0x30:
+        count = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + count + (int.from_bytes(head[2 : 2 + count], "big") if count else head[1])
+        found = count <= 4 and der_sequence(lines.first(size)) and lines.border(size)
+        return ("key_der", found) if found else None
+    found = _ssh_private_end(lines) if head.startswith(_SSH_PRIVATE) else _ssh_public_end(lines)
+    return ("key_ssh", found) if found else None
+
+
+def _ssh_private_end(lines: _Lines) -> int:
+    """End of an OpenSSH private key; if it is damaged, of all lines that may belong to it."""
+    at: int | None = len(_SSH_PRIVATE)
+    for k in range(5):
+        # the number of keys stands between three fields on the cipher and those of the keys
+        at = lines.field(at + 4 * (k == 3))
+        if at is None:
+            break
+    found = at and lines.border(at)
+    if not found:
+        lines.first(len(lines.text))
+        found = _PADDING.match(lines.text, lines.end).end()
+    return found
+
+
+def _ssh_public_end(lines: _Lines) -> int | None:
+    """End of length-prefixed fields that start with a key type and fill whole lines."""
+    at = lines.field(0)
+    if at is None or not lines.first(at)[4:].startswith(_SSH_TYPES):
+        return None
+    found = None
+    while (at := lines.field(at)) is not None:
+        found = lines.border(at) or found
+        if lines.first(at + 16)[at + 4 :].startswith(_SSH_TYPES):
+            break
+    return found
 
 
 def signed_token(text: str) -> bool:
@@ -123,12 +188,11 @@ def find_secrets(text: str | None) -> list[Secret]:
     found += [Secret("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [Secret("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [Secret("signed_token", *m.span()) for m in _TOKEN.finditer(text) if signed_token(m[0])]
+    done = 0
     for m in _BASE64.finditer(text):
-        data = _from_base64(m[0])
-        if der_sequence(data):
-            found.append(Secret("key_der", *m.span()))
-        elif ssh_key(data):
-            found.append(Secret("key_ssh", *m.span()))
+        if m.start() >= done and (key := encoded_key(text, *m.span())):
+            kind, done = key
+            found.append(Secret(kind, m.start(), done))
     found += [Secret("key_der", *m.span()) for m in _HEX_DER.finditer(text) if len(m[0]) % 2 == 0 and der_sequence(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
