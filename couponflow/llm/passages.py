@@ -2,7 +2,9 @@
 
 A string of ``WINDOW`` bytes is repeated if an equal one starts earlier. Equal strings agree on which
 of their short grams has the smallest hash, so that gram, their anchor, says in which part of the
-suffix array they lie. Only parts whose anchor occurs twice are built.
+suffix array they lie. Neighbouring strings with one anchor form a stretch. Equal stretches are found
+first, by their hash, and only the earliest goes into the suffix array. A part with very many
+different stretches is not sorted in one piece: its strings are matched by hash in the same way.
 """
 
 from __future__ import annotations
@@ -11,15 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponflow.llm.storage import stored
 from couponflow.llm.suffixes import equal_runs
-from couponflow.llm.text import SAME, Texts, hashes, mix, per_text, pieces, texts_of
+from couponflow.llm.text import SAME, Texts, hashes, pieces, texts_of
 
 WINDOW = 100
 GRAM = 32
+#: Different stretches that one part of the suffix array holds at most.
+PART_STRETCHES = 500
 _PLACE_BITS = np.uint64(30)
 
 
@@ -49,55 +54,41 @@ def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
     return gram[anchor[inside[first]]], owner[inside[first]], inside[first], inside[last]
 
 
-def repeated_starts(found: list[tuple[int, bytes]]) -> list[tuple[int, int, int]]:
+def repeated_starts(found: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
     """Which windows are repeated in one part of the suffix array.
 
     ``found`` lists, in the order of the corpus, the start of each stretch and its bytes. The result
-    has the index of the stretch, and first and last start of repeated windows in it.
+    has the index of the stretch and the start of each repeated window in it.
     """
-    known: dict[bytes, int] = {}
-    out, strings, origin = [], [], []
+    strings, origin = [], []
     for i, (start, text) in enumerate(found):
-        if text in known:
-            out.append((i, start, start + len(text) - WINDOW))
-        else:
-            known[text] = i
-    if len(known) > 1:
-        for text, i in known.items():
-            count = len(text) - WINDOW + 1
-            strings += [text[k : k + WINDOW] for k in range(count)]
-            origin += [(i, found[i][0] + k) for k in range(count)]
-        for run in equal_runs(strings):
-            if len(run) > 1:
-                out += [(i, start, start) for i, start in sorted(origin[k] for k in run)[1:]]
-    return out
-
-
-def _first_in_text(gram: np.ndarray, owner: np.ndarray, stretches: list[bytes]) -> np.ndarray:
-    """True for stretches that do not stand earlier in their own text."""
-    seen: set[tuple[int, bytes]] = set()
-    new = np.ones(len(stretches), bool)
-    _, at, times = np.unique(per_text(gram, owner), return_inverse=True, return_counts=True)
-    for i in np.flatnonzero(times[at] > 1).tolist():
-        key = (owner[i], stretches[i])
-        new[i] = key not in seen
-        seen.add(key)
-    return new
+        count = len(text) - WINDOW + 1
+        strings += [text[k : k + WINDOW] for k in range(count)]
+        origin += [(i, start + k) for k in range(count)]
+    return [place for run in equal_runs(strings) if len(run) > 1 for place in sorted(origin[k] for k in run)[1:]]
+
+
+def _later_places(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest place of each string, and the spans of all later ones.
+
+    ``places`` has ``gram``, ``digest``, ``doc_id``, ``start`` and ``high``, and is stored, as are the
+    earliest places, so that a join can split a string that stands in very many documents.
+    """
+    first = stored(places.groupBy("gram", "digest").agg(F.min(F.struct("doc_id", "start", "high")).alias("first"), F.count("*").alias("n")), "first-places")
+    later = places.join(first.where("n > 1").select("gram", "digest", "first"), ["gram", "digest"]).where("doc_id <> first.doc_id OR start <> first.start")
+    return first.select("gram", "first.*"), later.selectExpr("doc_id", "start AS low", "high")
 
 
 def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk through stretches sorted by anchor; one anchor's may span batches. Rows without bytes are
-    known to be repeated and pass."""
+    """Walk through stretches sorted by anchor; one anchor's may span batches."""
     current, rows = None, []
 
     def close() -> pa.RecordBatch:
-        spans = repeated_starts([(start, text) for _, start, text in rows])
-        return pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i, _, _ in spans], pa.int64()), pa.array([a for _, a, _ in spans], pa.int64()), pa.array([b + WINDOW for _, _, b in spans], pa.int64())], ["doc_id", "low", "high"])
+        found = repeated_starts([(start, text) for _, start, text in rows])
+        low = pa.array([start for _, start in found], pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i, _ in found], pa.int64()), low, pc.add(low, WINDOW)], ["doc_id", "low", "high"])
 
     for batch in batches:
-        known = batch.filter(batch.column("stretch").is_null())
-        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("doc_id", "start", "high")], ["doc_id", "low", "high"])
-        batch = batch.filter(batch.column("stretch").is_valid())
         for gram, doc_id, start, text in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc_id", "start", "stretch"))):
             if gram != current:
                 if len(rows) > 1:
@@ -120,36 +111,54 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = stored(same.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "repeated-texts")
     copies = stored(same.join(first, "digest").where("doc_id <> first_id").select("doc_id"), "copies")
 
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(anchors(texts_of(batch.column("text")))[0].view(np.int64))], ["gram"])
+
+    def placed(batch: pa.RecordBatch, texts: Texts, gram: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+        start, digest = texts.offsets[owner], hashes(texts.data, low, high + WINDOW, SAME)
+        rows = [pa.array(gram.view(np.int64)), pa.array(digest.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - start), pa.array(high + WINDOW - start)]
+        return pa.RecordBatch.from_arrays(rows, ["gram", "digest", "doc_id", "start", "high"])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
-            gram, owner, low, _ = anchors(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array((low - texts.offsets[owner]).astype(np.int32))], ["gram", "doc_id", "start"])
+            yield placed(batch, texts, *anchors(texts))
+
+    def chosen(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, ...]:
+        gram, owner, low, high = anchors(texts)
+        wanted = [np.isin(low[owner == i] - texts.offsets[i], x) for i, x in enumerate(batch.column("starts").to_pylist())]
+        kept = np.flatnonzero(np.concatenate(wanted))
+        return gram[kept], owner[kept], low[kept], high[kept]
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            texts = texts_of(batch.column("text"))
+            gram, owner, low, high = chosen(batch, texts)
+            count = high - low + 1
+            start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            yield placed(batch, texts, np.repeat(gram, count), np.repeat(owner, count), start, start)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
-            gram, owner, low, high = anchors(texts)
-            wanted = [np.isin(low[owner == i] - texts.offsets[i], x) for i, x in enumerate(batch.column("starts").to_pylist())]
-            kept = np.flatnonzero(np.concatenate(wanted)) if wanted else np.zeros(0, int)
+            gram, owner, low, high = chosen(batch, texts)
             whole = texts.data.tobytes()
-            stretches = [whole[a : b + WINDOW] for a, b in zip(low[kept].tolist(), high[kept].tolist())]
-            new = _first_in_text(gram[kept], owner[kept], stretches)
-            start, end = low[kept] - texts.offsets[owner[kept]], high[kept] + WINDOW - texts.offsets[owner[kept]]
-            # repeats within a text are known here; other anchors spread them over the tasks
-            spread = np.where(new, gram[kept], mix(per_text(start.astype(np.uint64), owner[kept])))
-            text = pa.array([x if n else None for x, n in zip(stretches, new)], pa.binary())
-            rows = [pa.array(spread.view(np.int64)), batch.column("doc_id").take(pa.array(owner[kept])), pa.array(start), pa.array(end), text]
-            found = pa.RecordBatch.from_arrays(rows, ["gram", "doc_id", "start", "high", "stretch"])
-            for at in range(0, len(kept), 20_000):
+            text = pa.array([whole[a : b + WINDOW] for a, b in zip(low.tolist(), high.tolist())], pa.binary())
+            rows = [pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - texts.offsets[owner]), text]
+            found = pa.RecordBatch.from_arrays(rows, ["gram", "doc_id", "start", "stretch"])
+            for at in range(0, len(low), 20_000):
                 yield found.slice(at, 20_000)
 
-    places = docs.mapInArrow(find, "gram bigint, doc_id bigint, start int")
-    repeated = stored(places.groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
-    wanted = places.join(repeated, "gram").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    stretches = docs.join(stored(wanted, "starts"), "doc_id").mapInArrow(cut, "gram bigint, doc_id bigint, start bigint, high bigint, stretch binary")
+    fields = "gram bigint, digest bigint, doc_id bigint, start bigint, high bigint"
+    repeated = stored(docs.select("text").mapInArrow(grams, "gram bigint").groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
+    first_places, later = _later_places(stored(docs.mapInArrow(find, fields).join(repeated, "gram").join(copies, "doc_id", "left_anti"), "places"))
+    parts = stored(first_places.groupBy("gram").count().where("count > 1"), "parts")
+    wanted = stored(first_places.join(parts, "gram").groupBy("doc_id", (F.col("count") > PART_STRETCHES).alias("large")).agg(F.collect_list("start").alias("starts")), "starts")
+    _, matched = _later_places(stored(docs.join(wanted.where("large"), "doc_id").mapInArrow(single, fields), "windows"))
+    stretches = docs.join(wanted.where("NOT large"), "doc_id").mapInArrow(cut, "gram bigint, doc_id bigint, start bigint, stretch binary")
     ordered = stretches.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
-    spans = ordered.mapInArrow(_marked_rows, "doc_id bigint, low bigint, high bigint").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = later.union(matched).union(ordered.mapInArrow(_marked_rows, "doc_id bigint, low bigint, high bigint")).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     marks = stored(spans.unionByName(copies.withColumn("spans", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))))), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

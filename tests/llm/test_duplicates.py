@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from couponflow.llm import fingerprints, neighbours
+from couponflow.llm import fingerprints, neighbours, passages
 from couponflow.llm.components import components
 from couponflow.llm.ngram_join import jaccard_classes
 from couponflow.llm.passages import remove_repeats
@@ -47,7 +48,9 @@ def test_components(spark, links):
     assert sorted((r.node, r.component) for r in found.collect()) == sorted(smallest(nodes, [x for x in links if x[0] != x[1]]).items())
 
 
-def test_remaining_bytes_equal_brute_force(docs, corpus):
+@pytest.mark.parametrize("limit", [passages.PART_STRETCHES, 1])
+def test_remaining_bytes_equal_brute_force(docs, corpus, monkeypatch, limit):
+    monkeypatch.setattr(passages, "PART_STRETCHES", limit)
     seen, expected = set(), {}
     for doc_id, text, *_ in corpus:
         data = (text or "").encode()
@@ -97,3 +100,20 @@ def test_fingerprints_of_a_text_that_a_third_of_the_rows_copy(spark, changed):
     found = fingerprints.fingerprint_versions(docs, fingerprints.learn_lexicon(docs), "text", {"edited": "edited", "copied": "copied"}).collect()
     assert min(r.near_edited for r in found) > 0.2
     assert all((r.near_copied > 0.7) == (r.doc_id % 3 == 0) for r in found)
+
+
+def test_no_part_grows_with_the_documents_that_share_a_passage(spark, monkeypatch):
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    passage, mark = prose(400), passages._marked_rows
+    rows = [(i, prose(150) + passage + prose(150)) for i in range(60)]
+
+    def watched(batches):
+        for batch in batches:
+            assert max(Counter(batch.column("gram").to_pylist()).values(), default=0) <= 20
+            yield from mark([batch])
+
+    monkeypatch.setattr(passages, "PART_STRETCHES", 20, raising=False)
+    monkeypatch.setattr(passages, "_marked_rows", watched)
+    found = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[0] == 0 and all(400 <= found[i] < 410 for i in range(1, 60))
