@@ -85,9 +85,10 @@ def piece_model(folder: str | None = None) -> str:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as pieces of the SentencePiece vocabulary."""
+    """Every document as pieces of the SentencePiece vocabulary, and a digest of the text decoded from them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return subwords.encode(docs, piece_model()).select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    encoded = subwords.encode(docs, piece_model()).withColumn("pieces", F.col("ids"))
+    return subwords.decode(encoded, piece_model()).select("doc_id", F.size("pieces").alias("n_pieces"), F.col("pieces").alias("ids"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
