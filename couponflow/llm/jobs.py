@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.llm import fingerprints, mixing, neighbours, ngram_join, passages, quality_rules, quality_trees, secrets, subwords, toxicity
+from couponflow.llm import fingerprints, merkle, mixing, neighbours, ngram_join, passages, phrase_index, quality_rules, quality_trees, repetitions, secrets, subwords, toxicity
 from couponflow.llm.learn import fold
 from couponflow.llm.storage import stored
 
@@ -95,3 +95,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 100 bytes that stand earlier in the corpus."""
     found = passages.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words that stand in ten-word phrases of ``benchmark``, and which items these are from."""
+    found = phrase_index.mark_contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of words that repeat at least four times over: how many each text has, the one that
+    repeats most, and digests of all of them and of the text without the repeats."""
+    found = repetitions.repeated_stretches(docs.select("doc_id", "text"))
+    more = lambda best, x: F.when(x["length"] * best["period"] > best["length"] * x["period"], x).otherwise(best)
+    top = F.aggregate("runs", F.get("runs", F.lit(0)), more)
+    lines = F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"]))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def verified_manifest(leaves: DataFrame, levels: int = 3) -> DataFrame:
+    """The manifest of rows (``doc_id``, ``lang``, ``leaf``), a tree per language, and whether the
+    digests ``presented`` later lead to its root."""
+    manifest = merkle.build_manifest(leaves, "lang", "doc_id", levels=levels)
+    folded = manifest.withColumn("folded_root", merkle.folded_root("presented", "proof"))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
