@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from couponflow.operators import cluster
 from couponflow.plans import clustering, profiling
 
 
@@ -61,11 +62,61 @@ def test_approx_describe_ranks(spark, data_root):
         assert e["min"] <= a["p25"] <= a["p50"] <= a["p75"] <= e["max"]
 
 
-def test_approx_silhouette_is_close(spark, odd):
-    exact = {r.set_name: r.silhouette for r in clustering.silhouette(spark, odd).collect()}
-    approx = {r.set_name: r.silhouette for r in clustering.approx_silhouette(spark, odd).collect()}
-    for s, v in exact.items():
-        if v is None:
-            assert approx[s] is None
-        else:
-            assert abs(approx[s] - v) <= 0.02
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_approx_silhouette_is_close(spark, data_root, folder):
+    exact = {r.set_name: r for r in clustering.silhouette(spark, f"{data_root}/{folder}").collect()}
+    approx = {r.set_name: r for r in clustering.approx_silhouette(spark, f"{data_root}/{folder}").collect()}
+    assert exact.keys() == approx.keys()
+    for name, row in exact.items():
+        assert approx[name].points == row.points
+        assert approx[name].silhouette == (row.silhouette if row.silhouette is None else pytest.approx(row.silhouette, abs=0.02))
+
+
+def test_estimated_silhouette_of_few_points(spark):
+    rows = [("a", 1, 0, [0.0, 0.0]), ("a", 2, 0, [0.0, 0.0]), ("a", 3, 1, [3.0, 4.0]), ("one", 1, 0, [1.0]), ("one", 2, 0, [2.0])]
+    labeled = spark.createDataFrame(rows, "set_name string, point_id bigint, cluster int, coords array<double>")
+    found = {r.set_name: (r.points, r.silhouette) for r in cluster.estimated_silhouette(labeled).collect()}
+    assert found == {"a": (3, pytest.approx(2 / 3)), "one": (2, None)}  # alone in its cluster: 0
+    assert cluster.estimated_silhouette(labeled.limit(0)).count() == 0
+
+
+def test_silhouette_meets_all_blocks(spark, odd):
+    """Blocks of few points, in as many partitions as there are: no point or distance may get lost."""
+    labeled = clustering._fixed_labels(spark, odd)
+    whole = {r.set_name: r.silhouette for r in cluster.set_silhouette(labeled).collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        blocks = cluster.silhouette_points(labeled, block_rows=100)
+        assert blocks.count() == labeled.count()
+        found = {r.set_name: r.s for r in blocks.groupBy("set_name").agg(F.avg("silhouette").alias("s")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert found == {name: s if s is None else pytest.approx(s) for name, s in whole.items()}
+
+
+def test_silhouette_by_cluster_follows_from_its_centroids(spark, odd):
+    found = clustering.silhouette_by_cluster(spark, odd).collect()
+    points = [r for r in spark.read.parquet(f"{odd}/point_sets.parquet").collect() if r.coords is not None]
+    for name in ("s1", "s4"):
+        centroids = {r.cluster: r.centroid for r in found if r.set_name == name}
+        own = [p.coords for p in points if p.set_name == name]
+        label = [min(centroids, key=lambda c: (math.dist(x, centroids[c]), c)) for x in own]
+        scores = {c: [] for c in centroids}
+        for i, x in enumerate(own):
+            to = {c: [math.dist(x, y) for j, y in enumerate(own) if label[j] == c and j != i] for c in set(label)}
+            a = sum(to[label[i]]) / max(1, len(to[label[i]]))
+            b = min(sum(d) / len(d) for c, d in to.items() if c != label[i])
+            scores[label[i]].append((b - a) / max(a, b) if to[label[i]] and max(a, b) else 0.0)
+        assert {r.cluster: (r.points, r.silhouette) for r in found if r.set_name == name} == {c: (len(s), pytest.approx(sum(s) / len(s))) for c, s in scores.items()}
+
+
+def test_customer_segments_laws(spark, odd):
+    rows = clustering.customer_segments(spark, odd).toPandas()
+    habits = ["received", "redeem_rate", "merchants", "discount_mean", "distance_mean"]
+    assert rows.user_id.is_unique and set(rows.segment) == set(range(5))
+    x = rows[habits].astype(float)
+    x = ((x.fillna(x.mean()) - x.fillna(x.mean()).mean()) / x.fillna(x.mean()).std(ddof=0)).to_numpy()
+    centres = [x[rows.segment == s].mean(axis=0) for s in range(5)]
+    distance = [((x - c) ** 2).sum(axis=1) ** 0.5 for c in centres]
+    assert all(distance[s][i] <= min(d[i] for d in distance) + 1e-6 for i, s in enumerate(rows.segment))
+    assert rows.fillna(-1).groupby(habits).segment.nunique().max() == 1
