@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.operators import entity, receipts
+from couponflow.operators import entity, point_in_time, receipts
 from couponflow.operators.folds import FOLDS, TRAIN, time_folds as _time_folds, with_fold_histories
 from couponflow.operators.logs import with_imputed_distance
 from couponflow.operators.reports import is_timely
@@ -70,6 +70,31 @@ def merchant_profile_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity.merchant_profile(tagged, keys=("fold", "merchant_id"))
 
 
+def merchant_profile_by_fold_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant features of each fold, gaps filled with the fold's mean and standardised within the fold.
+
+    A feature without two different values in a fold is null throughout it.
+    """
+    profile = merchant_profile_by_fold(spark, data_dir)
+    features = [c for c in profile.columns if c not in ("fold", "merchant_id")]
+    value = lambda c: F.col(c).cast("double")
+    facts = [F.struct(F.avg(value(c)).alias("mean"), F.min(value(c)).alias("low"), F.max(value(c)).alias("high"), F.stddev_pop(value(c)).alias("spread"), F.count(c).alias("known")).alias(f"_{c}") for c in features]
+    stats = profile.groupBy("fold").agg(F.count("*").alias("_rows"), *facts)
+
+    def scaled(c: str):
+        s = F.col(f"_{c}")
+        # a gap filled with the mean leaves the mean as it is and adds nothing to the squared deviations
+        spread = s["spread"] * F.sqrt(s["known"] / F.col("_rows"))
+        return F.when(s["low"] < s["high"], F.coalesce((value(c) - s["mean"]) / spread, F.lit(0.0))).alias(c)
+
+    return profile.join(F.broadcast(stats), "fold").select("fold", "merchant_id", *map(scaled, features))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every receipt, past or to be scored, with the history of its customer, shop and coupon before its day."""
+    return point_in_time.receipt_histories(inputs.offline(spark, data_dir), inputs.scoring(spark, data_dir))
+
+
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen customer features over the train history."""
     return entity.user_profile(_train_history(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponflow.operators import reports
+from couponflow.operators import point_in_time, reports
+from couponflow.operators.folds import TRAIN, VALIDATION, label_rows
 from couponflow.plans import inputs
 from couponflow.sources import read_table
 
@@ -163,3 +164,17 @@ def scoring_log_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def unused_coupon_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, how often customers let a coupon lie and still bought there within 15 days."""
+    return point_in_time.purchases_after_unused(inputs.offline(spark, data_dir))
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far July's receipts differ from those that models are trained on, and what is new in them."""
+    offline = inputs.offline(spark, data_dir)
+    learned = label_rows(offline, TRAIN).unionByName(label_rows(offline, VALIDATION)).drop("date_used")
+    weekday = F.dayofweek("date_received")
+    columns = ["user_id", "merchant_id", "coupon_id", "discount_spec", "distance", "weekday"]
+    return point_in_time.value_drift(learned.withColumn("weekday", weekday), inputs.scoring(spark, data_dir).withColumn("weekday", weekday), columns)
