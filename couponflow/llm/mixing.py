@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from couponflow.llm.storage import stored
+
 #: Documents that are sampled together; it bounds the rows that one group of a window holds.
 GROUP_ROWS = 256
 
@@ -74,9 +76,21 @@ def mix_sources(sized: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> Da
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix as documents: each comes whole as often as it was taken, a part of half or more as
-    one more time. Columns are those of ``docs``; ids repeat. Documents without words stay once."""
-    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    plan = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times")).where("_times > 0")
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+def repeat_documents(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
+    """The mix as documents: each comes whole as often as its source's target asks; ids repeat.
+
+    A source whose target is 1.6 times its size has every document once, and each once more with a
+    chance of 0.6, by a seeded hash of id and text. So every row decides by itself, no text is moved,
+    and a source of one document is taken as often as its target says. Null sources form one source.
+    Documents without words stay once.
+    """
+    size = word_count("text")
+    sources = stored(docs.groupBy("source").agg(F.sum(size).alias("source_size")), "source-sizes")
+    filled = water_fill(cycling_weights(sources), max_epochs)
+    key = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
+    rates = stored(filled.select(key("source").alias("key"), F.try_divide("target", "source_size").alias("rate")), "source-rates")
+    chance = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    times = F.when(F.col("words") > 0, F.floor(F.col("rate") + chance)).otherwise(1).cast("int")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key("source").alias("key"), size.alias("words"))
+    taken = rows.join(rates, "key").select("row", F.explode(F.array_repeat(F.lit(0), times)))
+    return taken.select("row.*")

@@ -20,8 +20,9 @@ from couponflow.llm.components import components
 from couponflow.llm.storage import stored
 from couponflow.llm.text import Texts, hashes, mix, pieces, spans, texts_of, windows
 
-#: N-grams that are put last in the order, most frequent ones first to be listed; others follow their hash.
-FREQUENT = 1 << 16
+#: Bits of the number of counters for document frequencies, and of counters in one row while they are summed.
+COUNTER_BITS = 22
+_SLICE_BITS = 10
 #: Sets that are compared with one other set in a block.
 BLOCK_ROWS = 128
 
@@ -47,10 +48,13 @@ class Sets(NamedTuple):
         return mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.size.astype(np.uint64)).view(np.int64)
 
 
-def ngram_sets(texts: Texts, size: int, frequent: np.ndarray = np.zeros(0, np.uint64)) -> Sets:
+def _counter(gram: np.ndarray) -> np.ndarray:
+    return (gram >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def ngram_sets(texts: Texts, size: int, ranks: np.ndarray | None = None) -> Sets:
     """Distinct word n-grams of each text, in the common order. A text of fewer words has its whole
-    sequence as one; a text without words has none. ``frequent`` are sorted hashes with ranks in
-    their place of a second row."""
+    sequence as one; a text without words has none. ``ranks`` puts n-grams of higher rank last."""
     words = spans(texts)
     found, count = hashes(texts.data, words.start, words.end), len(texts.offsets) - 1
     grams, owner = windows(found, size), words.owner
@@ -59,41 +63,47 @@ def ngram_sets(texts: Texts, size: int, frequent: np.ndarray = np.zeros(0, np.ui
     sequences = np.array([windows(found[words.first[i] : words.first[i + 1]], words.first[i + 1] - words.first[i])[0] for i in short], np.uint64)
     gram = np.concatenate([grams[whole], mix(sequences + np.uint64(1))])
     owner = np.concatenate([owner[: len(grams)][whole], short])
-    rank = np.zeros(len(gram), np.int32)
-    if frequent.size:
-        at = np.minimum(np.searchsorted(frequent[0], gram), frequent.shape[1] - 1)
-        rank = np.where(frequent[0][at] == gram, frequent[1][at], 0).astype(np.int32)
-    order = np.lexsort((gram, rank, owner))
+    order = np.lexsort((gram, owner) if ranks is None else (gram, ranks[_counter(gram)], owner))
     gram, owner = gram[order], owner[order]
     new = np.ones(len(gram), bool)
     new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
     return Sets(gram[new], np.searchsorted(owner[new], np.arange(count + 1)))
 
 
-def frequent_ngrams(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes and ranks of the most frequent n-grams, found among those that repeat close together.
-
-    They only steer the order, so missing one costs time, never a pair.
-    """
+def frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
+    """For each counter, how frequent its n-grams are: 0 up to twice the mean of all counters, then a
+    rank more for every quarter of a doubling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in pieces(batches):
-            gram, times = np.unique(ngram_sets(texts_of(batch.column("text")), size).gram, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "n"])
-
-    found = docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 8").orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
-    gram = found["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(gram)
-    return np.stack([gram, np.arange(len(gram), 0, -1, dtype=np.uint64)])[:, order]
-
-
-def document_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+            cell, times = np.unique(_counter(ngram_sets(texts_of(batch.column("text")), size).gram), return_counts=True)
+            table[cell] += times.astype(np.uint32)
+        rows = [row.tobytes() for row in table.reshape(-1, 1 << _SLICE_BITS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
+
+    fields = "slice int, counts binary"
+    found = docs.select("text").mapInArrow(count, fields).repartition("slice").mapInArrow(add, fields).toArrow()
+    table = np.zeros((1 << COUNTER_BITS - _SLICE_BITS, 1 << _SLICE_BITS), np.float32)
+    for k, counts in zip(found["slice"].to_pylist(), found["counts"].to_pylist()):
+        table[k] = np.frombuffer(counts, np.float32)
+    return np.maximum(0, np.ceil(4 * np.log2(np.maximum(table.ravel(), 1) / (2 * max(table.mean(), 1))))).astype(np.uint8)
+
+
+def document_sets(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -> DataFrame:
     """``doc_id``, ``node`` (hash of the whole set, null if empty), ``n_shingles`` and ``opening``,
     the first n-grams, of which two sets that are alike enough share one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sets = ngram_sets(texts_of(batch.column("text")), size, frequent)
+            sets = ngram_sets(texts_of(batch.column("text")), size, ranks)
             n = sets.size
             opening = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             kept = np.arange(len(sets.gram)) - sets.first[:-1][sets.owner] < opening[sets.owner]
@@ -156,7 +166,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     n-gram and do not hang on the same lead are compared, so no link between groups is lost. A
     document without words, or without an id, links with nothing.
     """
-    sets = stored(document_sets(docs, size, percent, frequent_ngrams(docs, size)), "sets")
+    sets = stored(document_sets(docs, size, percent, frequency_ranks(docs, size)), "sets")
     nodes = stored(sets.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")), "nodes")
     opening = sets.where("node IS NOT NULL").select("node", F.posexplode("opening").alias("place", "gram"))
     shared = stored(opening.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram"), "shared")
