@@ -10,41 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponflow.llm import mixing, ngram_join, secrets, subwords, toxicity
-from couponflow.llm.jobs import TOXICITY_THRESHOLD, piece_model, sized_documents
+from couponflow.llm.jobs import TOXICITY_THRESHOLD, piece_model
 from couponflow.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose chance of being toxic is under the threshold."""
+    """Documents whose chance of being toxic is under the threshold. Null and empty texts are scored
+    like others, and repeated rows alike."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", "_score"), model)
-    return scored.where(F.col("score") < TOXICITY_THRESHOLD).drop("score").withColumnRenamed("_score", "score")
+    spare = "_" * (max(map(len, docs.columns)) + 1)  # a column of documents may be named like the score
+    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", spare), model)
+    return scored.where(F.col("score") < TOXICITY_THRESHOLD).drop("score").withColumnRenamed(spare, "score").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class; rows that share an id count
-    as one document. Documents without id stay."""
+    """The document with the smallest id of each near-duplicate class. Rows that share id and text count
+    as one document; documents without id or without words stay."""
     classes = stored(ngram_join.jaccard_classes(docs).select("doc_id", "component_id"), "near-duplicates")
     dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
     repeated = classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id IS NULL"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with placeholders in place of secrets."""
+    """All documents, with placeholders in place of secrets. Null and empty texts stay as they are."""
     return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    return mixing.repeat_documents(docs, stored(mixing.mix_sources(sized_documents(docs)), "mix"))
+    """Documents as often as the mix takes them; one source may repeat its documents up to three times."""
+    return mixing.repeat_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the ids of their pieces in place of the text."""
+    """Documents with the ids of their pieces in place of the text; null and empty texts have none."""
     return subwords.encode(docs, piece_model())
 
 
