@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,8 +30,10 @@ from couponflow.llm.text import pieces
 BLANK = "▁"
 #: Characters of a chunk; longer texts are cut.
 CHUNK_CHARS = 1 << 16
-#: Most words and most pairs of pieces that a Python process remembers.
-REMEMBERED = 800_000
+#: Most words and most pairs of pieces that a Python process remembers; rare words fill most of any larger store.
+REMEMBERED = 1 << 18
+#: Pieces that are written as text at once.
+WRITTEN = 1 << 20
 
 #: A place in a text and the piece that ends there; no piece at the start of a text.
 State = tuple[int, int | None]
@@ -375,10 +378,40 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     schema = StructType([*rest, *StructType.fromDDL("text string").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(model)
-        written = {i: p.replace(BLANK, " ").encode() for i, p in words.piece.items()} | {i: bytes([b]) for b, i in words.byte.items()}
+        table = _Written(vocabulary(model))
         for batch in batches:
-            texts = [b"".join(map(written.__getitem__, ids.as_py() or ())).decode(errors="replace")[1:] for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(texts, pa.string())], schema.names)
+            counts = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = (np.cumsum(counts) - counts) // WRITTEN
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else []
+            for low, high in zip(cuts, cuts[1:]):
+                rows = batch.slice(low, high - low)
+                texts = table.texts(rows.column("ids").flatten().to_numpy(zero_copy_only=False), counts[low:high])
+                yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in rest), texts], schema.names)
 
     return encoded.mapInArrow(run, schema)
+
+
+class _Written:
+    """The bytes of all pieces, one after another, from which texts are put together."""
+
+    def __init__(self, words: Vocabulary):
+        written = {i: p.replace(BLANK, " ").encode() for i, p in words.piece.items()} | {i: bytes([b]) for b, i in words.byte.items()}
+        all_pieces = [written.get(i, b"") for i in range(max(written) + 1)]
+        self.data = np.frombuffer(b"".join(all_pieces), np.uint8)
+        self.size = np.array([len(p) for p in all_pieces])
+        self.start = np.cumsum(self.size) - self.size
+
+    def texts(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts of neighbouring runs of ``counts`` pieces, without the blank that each begins with."""
+        size = self.size[ids]
+        ends = np.cumsum(size)
+        data = self.data[np.repeat(self.start[ids] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        borders = np.append(0, ends)[np.append(0, np.cumsum(counts))]
+        kept = np.ones(len(data), bool)
+        kept[borders[:-1][counts > 0]] = False
+        offsets = borders - np.append(0, np.cumsum(counts > 0))
+        found = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces that form no characters, as no encoded text has them
+            return pa.array([x.as_py().decode(errors="replace") for x in found], pa.string())
