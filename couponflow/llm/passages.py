@@ -26,6 +26,8 @@ GRAM = 32
 #: Different stretches that one part of the suffix array holds at most.
 PART_STRETCHES = 500
 _PLACE_BITS = np.uint64(30)
+#: Documents without id get one from here on, by a hash of their text.
+_NO_ID = -(1 << 62)
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -104,9 +106,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``WINDOW`` bytes covers it that also starts earlier: in a document of
     smaller id, or before in the same one. Strings never cross documents, may overlap, and are judged
-    on the texts as given. Null texts are empty. Ids must be unique; documents without id come first.
+    on the texts as given. Null texts are empty. Documents without id come first, in the order of a
+    hash. Rows that share id and text count as one document, which stays whole in each of them. Ids
+    should be unique otherwise: different texts of one id lose the passages of both.
     """
-    docs = docs.select(F.coalesce("doc_id", F.lit(-(1 << 62))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    stand_in = F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(1 << 60))
+    docs = docs.select(F.coalesce("doc_id", stand_in).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     same = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = stored(same.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "repeated-texts")
     copies = stored(same.join(first, "digest").where("doc_id <> first_id").select("doc_id"), "copies")
@@ -168,13 +173,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer(text.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, int)
                 for span in spans or ():
-                    high = span["high"] if span["high"] >= 0 else len(data)
-                    if high >= WINDOW:
+                    high = min(span["high"], len(data)) if span["high"] >= 0 else len(data)
+                    if high >= WINDOW and span["low"] < high:
                         edge[span["low"]] += 1
                         edge[high] -= 1
                 gone = np.cumsum(edge)[:-1] > 0
                 kept = data[~gone].tobytes()
-                rows.append((doc_id if doc_id > -(1 << 62) else None, len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), kept))
+                rows.append((doc_id if doc_id >= _NO_ID + (1 << 60) else None, len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), kept))
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return docs.join(marks, "doc_id", "left").mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -34,9 +34,10 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 of a DER sequence or of an SSH key begins with M or AAAA or b3Blb; long keys are wrapped in lines.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3Blb)[A-Za-z0-9+/]{30,}")
-_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/]+)")
+#: Base64 of a DER sequence or of an SSH key begins with M or AAAA or b3Blb; long keys are wrapped in lines,
+#: whose breaks JSON writes as a backslash and a letter.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|AAAA|b3Blb)[A-Za-z0-9+/]{30,}")
+_NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)([A-Za-z0-9+/]+)")
 _PADDING = re.compile("={0,2}")
 _SSH_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-")
 _SSH_PRIVATE = b"openssh-key-v1\0"

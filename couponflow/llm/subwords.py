@@ -31,9 +31,9 @@ BLANK = "▁"
 #: Characters of a chunk; longer texts are cut.
 CHUNK_CHARS = 1 << 16
 #: Most words and most pairs of pieces that a Python process remembers; rare words fill most of any larger store.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Pieces that are written as text at once.
-WRITTEN = 1 << 20
+WRITTEN = 1 << 18
 
 #: A place in a text and the piece that ends there; no piece at the start of a text.
 State = tuple[int, int | None]

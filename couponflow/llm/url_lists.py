@@ -8,20 +8,31 @@ from pyspark.sql import functions as F
 from couponflow.llm.storage import stored
 
 
+def _parts(url: Column) -> tuple[Column, Column]:
+    """Labels of a URL's host, and the segments of its path."""
+    parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)[^/?#]*([^?#]*)"
+    labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, parts, 1)), F.lit(".")), r"\.")
+    return labels, F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda s: s != "")
+
+
 def url_keys(url: str | Column, depth: int | None = None) -> Column:
     """All patterns that cover a URL: its host, every parent domain, and the host with each number of
     leading path segments, up to ``depth`` if no pattern names more. Scheme, user, port, query and
     letter case do not count. A null or hostless URL has none."""
-    url = F.col(url) if isinstance(url, str) else url
-    parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)[^/?#]*([^?#]*)"
-    labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, parts, 1)), F.lit(".")), r"\.")
-    segments = F.filter(F.split(F.lower(F.regexp_extract(url, parts, 2)), "/"), lambda s: s != "")
+    labels, segments = _parts(F.col(url) if isinstance(url, str) else url)
     host = F.array_join(labels, ".")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.transform(segments if depth is None else F.slice(segments, 1, depth), lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(segments, 1, i + 1), "/")))
     return F.when(host != "", F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
 
 
+def entry_key(pattern: str) -> Column:
+    """A list entry in the form of ``url_keys``. It may be a URL, or have a slash at its end or ``*.`` before the host."""
+    text = F.regexp_replace(F.trim(F.col(pattern)), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//", "")
+    labels, segments = _parts(F.concat(F.lit("//"), F.regexp_replace(text, r"^(?:\*?\.)", "")))
+    return F.nullif(F.array_join(F.concat(F.array(F.array_join(labels, ".")), segments), "/"), F.lit(""))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Turn dated entries (``pattern``, ``verdict``, ``listed_on``) into intervals that do not overlap.
 
@@ -29,7 +40,7 @@ def validity(entries: DataFrame) -> DataFrame:
     listing. Of several on one day, ``block`` comes before other verdicts. Entries without pattern
     or day are ignored.
     """
-    known = entries.where("pattern IS NOT NULL AND listed_on IS NOT NULL").groupBy(F.lower("pattern").alias("pattern"), "listed_on")
+    known = entries.withColumn("pattern", entry_key("pattern")).where("pattern IS NOT NULL AND listed_on IS NOT NULL").groupBy("pattern", "listed_on")
     daily = known.agg(F.when(F.max(F.coalesce(F.col("verdict") == "block", F.lit(False))), "block").otherwise(F.max("verdict")).alias("verdict"))
     until = F.lead("listed_on").over(Window.partitionBy("pattern").orderBy("listed_on"))
     return daily.withColumn("until", until).where("verdict IS NOT NULL")

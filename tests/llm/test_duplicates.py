@@ -117,3 +117,11 @@ def test_no_part_grows_with_the_documents_that_share_a_passage(spark, monkeypatc
     monkeypatch.setattr(passages, "_marked_rows", watched)
     found = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found[0] == 0 and all(400 <= found[i] < 410 for i in range(1, 60))
+
+
+def test_passages_of_documents_without_id(spark):
+    rng = random.Random(1)
+    one, two = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (150, 260))
+    rows = [(None, one), (None, two), (None, two), (None, None), (7, one + two), (7, one + two)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 0, 0), (0, 150, 0), (0, 260, 0), (0, 260, 0), (7, 410, 410), (7, 410, 410)]
