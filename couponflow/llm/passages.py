@@ -96,7 +96,8 @@ def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(rows) > 1:
                     yield close()
                 current, rows = gram, []
-            rows.append((doc_id, start, text))
+            if not rows or rows[-1][:2] != (doc_id, start):  # a repeated row is no repeat of its text
+                rows.append((doc_id, start, text))
     if len(rows) > 1:
         yield close()
 
