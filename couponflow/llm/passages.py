@@ -3,8 +3,11 @@
 A string of ``WINDOW`` bytes is repeated if an equal one starts earlier. Equal strings agree on which
 of their short grams has the smallest hash, so that gram, their anchor, says in which part of the
 suffix array they lie. Neighbouring strings with one anchor form a stretch. Equal stretches are found
-first, by their hash, and only the earliest goes into the suffix array. A part with very many
-different stretches is not sorted in one piece: its strings are matched by hash in the same way.
+first, by their hash, and only the earliest goes into the suffix array.
+
+Strings with the anchor at nearly the same place have a middle in common, their core. A stretch is cut
+by these places, and only pieces whose core stands elsewhere too are sorted. A part with very many
+different stretches is cut so before it reaches a task: each core then is a part of its own.
 """
 
 from __future__ import annotations
@@ -25,17 +28,19 @@ WINDOW = 100
 GRAM = 32
 #: Different stretches that one part of the suffix array holds at most.
 PART_STRETCHES = 500
+#: So many neighbouring places of the anchor share a core. The second cut leaves single strings.
+CUTS = (9, 1)
 _PLACE_BITS = np.uint64(30)
 #: Documents without id get one from here on, by a hash of their text.
 _NO_ID = -(1 << 62)
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Anchor hash, text, and first and last start of the neighbouring windows that share an anchor."""
+    """Anchor hash, text, first and last start of the neighbouring windows that share an anchor, and its place."""
     data, offsets = texts
     windows, size = len(data) - WINDOW + 1, WINDOW - GRAM + 1
     if windows < 1:
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, int, int, int))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, int, int, int, int))
     start = np.arange(len(data) - GRAM + 1)
     gram = hashes(data, start, start + GRAM, SAME)
     low = (gram >> _PLACE_BITS << _PLACE_BITS) | start.astype(np.uint64)
@@ -48,26 +53,41 @@ def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = np.flatnonzero(owner[:windows] == owner[WINDOW - 1 :])
     if not len(inside):
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, int, int, int))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, int, int, int, int))
     new = np.ones(len(inside), bool)
     new[1:] = (anchor[inside[1:]] != anchor[inside[:-1]]) | (owner[inside[1:]] != owner[inside[:-1]])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(inside)) - 1
-    return gram[anchor[inside[first]]], owner[inside[first]], inside[first], inside[last]
+    place = anchor[inside[first]]
+    return gram[place], owner[inside[first]], inside[first], inside[last], place
 
 
-def repeated_starts(found: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
-    """Which windows are repeated in one part of the suffix array.
+def repeated_spans(found: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
+    """Which bytes repeated windows cover in one part of the suffix array.
 
-    ``found`` lists, in the order of the corpus, the start of each stretch and its bytes. The result
-    has the index of the stretch and the start of each repeated window in it.
+    ``found`` lists, in the order of the corpus, the start of each stretch, the place of its anchor and
+    its bytes. The result has the index of the stretch and the start and end of each covered range.
     """
-    strings, origin = [], []
-    for i, (start, text) in enumerate(found):
-        count = len(text) - WINDOW + 1
-        strings += [text[k : k + WINDOW] for k in range(count)]
-        origin += [(i, start + k) for k in range(count)]
-    return [place for run in equal_runs(strings) if len(run) > 1 for place in sorted(origin[k] for k in run)[1:]]
+    width, cores = CUTS[0], {}
+    for i, (start, anchor, text) in enumerate(found):
+        nearest, last = anchor - start, len(text) - WINDOW
+        for place in range(max(0, nearest - last) // width, nearest // width + 1):
+            high = nearest - place * width
+            core = text[high : high + WINDOW - width + 1]
+            cores.setdefault((place, core), []).append((i, max(0, high - width + 1), min(high, last)))
+    repeated = []
+    for sharing in cores.values():
+        if len(sharing) > 1:
+            origin = [(i, k) for i, low, high in sharing for k in range(low, high + 1)]
+            runs = equal_runs([found[i][2][k : k + WINDOW] for i, k in origin])
+            repeated += [origin[k] for run in runs if len(run) > 1 for k in sorted(run)[1:]]
+    covered: list[tuple[int, int, int]] = []
+    for i, k in sorted(repeated):
+        low = found[i][0] + k
+        if covered and covered[-1][0] == i and low <= covered[-1][2]:
+            low = covered.pop()[1]
+        covered.append((i, low, found[i][0] + k + WINDOW))
+    return covered
 
 
 def _later_places(places: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,23 +101,50 @@ def _later_places(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first.select("gram", "first.*"), later.selectExpr("doc_id", "start AS low", "high")
 
 
+def _cut_stretches(stretches: DataFrame, width: int) -> DataFrame:
+    """Pieces of stretches by the place of the anchor in their windows, each under its core as ``gram``.
+
+    The windows of a piece have the anchor at one of ``width`` neighbouring places, so they all hold the
+    core, and equal windows get the same one.
+    """
+    nearest = f"anchor - place * {width}"  # start of the last window of the piece, if it is in the stretch
+    found = stretches.withColumn("last", F.expr(f"start + length(stretch) - {WINDOW}"))
+    found = found.withColumn("place", F.expr(f"explode(sequence(greatest(0, anchor - last) div {width}, (anchor - start) div {width}))"))
+    found = found.withColumn("low", F.expr(f"greatest(start, {nearest} - {width - 1})")).withColumn("high", F.expr(f"least(last, {nearest})"))
+    core = f"substring(stretch, int({nearest} - start + 1), {WINDOW - width + 1})"
+    text = f"substring(stretch, int(low - start + 1), int(high - low + {WINDOW}))"
+    return found.selectExpr(f"xxhash64(gram, place, {core}) AS gram", "doc_id", "low AS start", "anchor", f"{text} AS stretch")
+
+
+def _split_part(stretches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the stretches of large parts.
+
+    Returns the different pieces whose core several of them share, with the size ``count`` of their new
+    part, and the spans of pieces that equal an earlier one.
+    """
+    cut = stored(_cut_stretches(stretches, width).withColumn("digest", F.xxhash64("stretch")), "pieces")
+    first, later = _later_places(cut.withColumn("high", F.expr("start + length(stretch)")))
+    parts = stored(first.groupBy("gram").count().where("count > 1"), "parts")
+    return cut.join(first.join(parts, "gram").select("gram", "doc_id", "start", "count"), ["gram", "doc_id", "start"]), later
+
+
 def _marked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk through stretches sorted by anchor; one anchor's may span batches."""
     current, rows = None, []
 
     def close() -> pa.RecordBatch:
-        found = repeated_starts([(start, text) for _, start, text in rows])
-        low = pa.array([start for _, start in found], pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i, _ in found], pa.int64()), low, pc.add(low, WINDOW)], ["doc_id", "low", "high"])
+        found = repeated_spans([row[1:] for row in rows])
+        fields = zip(*((rows[i][0], low, high) for i, low, high in found)) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in fields], ["doc_id", "low", "high"])
 
     for batch in batches:
-        for gram, doc_id, start, text in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc_id", "start", "stretch"))):
+        for gram, doc_id, start, anchor, text in zip(*(batch.column(c).to_pylist() for c in ("gram", "doc_id", "start", "anchor", "stretch"))):
             if gram != current:
                 if len(rows) > 1:
                     yield close()
                 current, rows = gram, []
             if not rows or rows[-1][:2] != (doc_id, start):  # a repeated row is no repeat of its text
-                rows.append((doc_id, start, text))
+                rows.append((doc_id, start, anchor, text))
     if len(rows) > 1:
         yield close()
 
@@ -121,38 +168,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches):
             yield pa.RecordBatch.from_arrays([pa.array(anchors(texts_of(batch.column("text")))[0].view(np.int64))], ["gram"])
 
-    def placed(batch: pa.RecordBatch, texts: Texts, gram: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
-        start, digest = texts.offsets[owner], hashes(texts.data, low, high + WINDOW, SAME)
-        rows = [pa.array(gram.view(np.int64)), pa.array(digest.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - start), pa.array(high + WINDOW - start)]
-        return pa.RecordBatch.from_arrays(rows, ["gram", "digest", "doc_id", "start", "high"])
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
-            yield placed(batch, texts, *anchors(texts))
-
-    def chosen(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, ...]:
-        gram, owner, low, high = anchors(texts)
-        wanted = [np.isin(low[owner == i] - texts.offsets[i], x) for i, x in enumerate(batch.column("starts").to_pylist())]
-        kept = np.flatnonzero(np.concatenate(wanted))
-        return gram[kept], owner[kept], low[kept], high[kept]
-
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = texts_of(batch.column("text"))
-            gram, owner, low, high = chosen(batch, texts)
-            count = high - low + 1
-            start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-            yield placed(batch, texts, np.repeat(gram, count), np.repeat(owner, count), start, start)
+            gram, owner, low, high, _ = anchors(texts)
+            start, digest = texts.offsets[owner], hashes(texts.data, low, high + WINDOW, SAME)
+            rows = [pa.array(gram.view(np.int64)), pa.array(digest.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - start), pa.array(high + WINDOW - start)]
+            yield pa.RecordBatch.from_arrays(rows, ["gram", "digest", "doc_id", "start", "high"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
-            gram, owner, low, high = chosen(batch, texts)
-            whole = texts.data.tobytes()
+            gram, owner, low, high, place = anchors(texts)
+            starts = batch.column("starts")
+            wanted = pc.list_flatten(starts).to_numpy() + np.repeat(texts.offsets[:-1], pc.list_value_length(starts).to_numpy())
+            kept = np.flatnonzero(np.isin(low, wanted))
+            gram, owner, low, high, place = (x[kept] for x in (gram, owner, low, high, place))
+            whole, start = texts.data.tobytes(), texts.offsets[owner]
             text = pa.array([whole[a : b + WINDOW] for a, b in zip(low.tolist(), high.tolist())], pa.binary())
-            rows = [pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - texts.offsets[owner]), text]
-            found = pa.RecordBatch.from_arrays(rows, ["gram", "doc_id", "start", "stretch"])
+            rows = [pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(low - start), pa.array(place - start), text]
+            found = pa.RecordBatch.from_arrays(rows, ["gram", "doc_id", "start", "anchor", "stretch"])
             for at in range(0, len(low), 20_000):
                 yield found.slice(at, 20_000)
 
@@ -160,11 +195,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = stored(docs.select("text").mapInArrow(grams, "gram bigint").groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
     first_places, later = _later_places(stored(docs.mapInArrow(find, fields).join(repeated, "gram").join(copies, "doc_id", "left_anti"), "places"))
     parts = stored(first_places.groupBy("gram").count().where("count > 1"), "parts")
-    wanted = stored(first_places.join(parts, "gram").groupBy("doc_id", (F.col("count") > PART_STRETCHES).alias("large")).agg(F.collect_list("start").alias("starts")), "starts")
-    _, matched = _later_places(stored(docs.join(wanted.where("large"), "doc_id").mapInArrow(single, fields), "windows"))
-    stretches = docs.join(wanted.where("NOT large"), "doc_id").mapInArrow(cut, "gram bigint, doc_id bigint, start bigint, stretch binary")
-    ordered = stretches.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
-    spans = later.union(matched).union(ordered.mapInArrow(_marked_rows, "doc_id bigint, low bigint, high bigint")).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    large = F.col("count") > PART_STRETCHES
+    wanted = stored(first_places.join(parts, "gram").groupBy("doc_id", large.alias("large")).agg(F.collect_list("start").alias("starts")), "starts")
+    stretch = "gram bigint, doc_id bigint, start bigint, anchor bigint, stretch binary"
+    small, rest = (docs.join(wanted.where(which), "doc_id").mapInArrow(cut, stretch) for which in ("NOT large", "large"))
+    for width in CUTS:
+        split, equal = _split_part(rest, width)
+        small, rest, later = small.union(split.where(~large).select(small.columns)), split.where(large), later.union(equal)
+    ordered = small.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    spans = later.union(ordered.mapInArrow(_marked_rows, "doc_id bigint, low bigint, high bigint")).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     marks = stored(spans.unionByName(copies.withColumn("spans", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))))), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

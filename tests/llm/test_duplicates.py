@@ -119,6 +119,31 @@ def test_no_part_grows_with_the_documents_that_share_a_passage(spark, monkeypatc
     assert found[0] == 0 and all(400 <= found[i] < 410 for i in range(1, 60))
 
 
+@pytest.mark.parametrize("limit", [passages.PART_STRETCHES, 5])
+def test_windows_around_one_frequent_line(spark, monkeypatch, limit):
+    """Made-up texts: one line of 90 bytes stands everywhere, and its surroundings agree more or less."""
+    monkeypatch.setattr(passages, "PART_STRETCHES", limit)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    line, before, after = prose(90), prose(80), prose(80)
+    rows = []
+    for i in range(80):
+        left, right = rng.randrange(12), rng.randrange(12)
+        rows.append((i, prose(80 - left) + before[80 - left :] + line + after[:right] + prose(80 - right)))
+    seen, expected = set(), {}
+    for i, text in rows:
+        gone = set()
+        for start in range(len(text) - 99):
+            window = text[start : start + 100]
+            if window in seen:
+                gone |= set(range(start, start + 100))
+            seen.add(window)
+        expected[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    assert 20 < sum(len(expected[i]) < 250 for i in expected) < 75
+    found = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == expected
+
+
 def test_passages_of_documents_without_id(spark):
     rng = random.Random(1)
     one, two = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (150, 260))
