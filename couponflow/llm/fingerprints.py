@@ -15,14 +15,14 @@ from couponflow.llm.ngram_join import ngram_sets
 from couponflow.llm.storage import stored
 from couponflow.llm.text import Texts, hashes, mix, per_text, pieces, spans, texts_of, windows
 
-#: Counters of document frequency. Terms share them by hash, so the table has this size for any corpus.
-COUNTERS = 1 << 18
-#: Terms are kept if they stand in this share of the documents: inverse document frequencies from 3.9 to 13.8.
-MIN_SHARE, MAX_SHARE = 1e-6, 0.02
+#: Terms are kept if they stand in this share of the documents, inverse document frequencies from 3.9 to 9.2, and in so many documents at least.
+MIN_SHARE, MAX_SHARE, LEAST_DOCS = 1e-4, 0.02, 3
+#: The band is a table of so many bits, whatever the size of the corpus. Terms share them by hash.
+SLOT_BITS = 24
 #: Subsets of the lexicon at each rate, and hexadecimal digits that each one's hash takes.
 SUBSETS, DIGITS = 64, 3
 _EMPTY = "." * DIGITS
-#: A text with a smaller share of its terms in the band uses all of them. An edit of a quarter rarely lifts a text without any over it.
+#: Two texts are compared by all their terms if one has a smaller share of its terms in the band.
 LEAST_IN_BAND = 0.2
 #: Near copies are found by this many keys, each made of so many smallest hashes of word triples.
 KEYS, KEY_HASHES = 16, 3
@@ -40,45 +40,58 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found[new], owner[new]
 
 
+def _subset_hashes(term: np.ndarray, owner: np.ndarray, count: int) -> list[str]:
+    """The hashes of each text's subsets at two rates.
+
+    A term falls into one of ``SUBSETS`` subsets, and stays in their thinned versions with half
+    the chance at each rate. A text shows the two rates at which its subsets hold about one term
+    or half a term each, so texts of similar length can be compared and an edit changes only
+    the subsets of the terms that it touches.
+    """
+    total = np.bincount(owner, minlength=count)
+    rate = np.ceil(np.log2(np.maximum(1, total / SUBSETS))).astype(int)
+    low = term & np.uint64((1 << 32) - 1)
+    depth = np.where(low == 0, 32, np.log2((low & (~low + np.uint64(1))).astype(float), where=low > 0, out=np.zeros(len(low)))).astype(int)
+    subset = ((term >> np.uint64(33)) % np.uint64(SUBSETS)).astype(int)
+    parts = []
+    for step in range(2):
+        inside = depth >= rate[owner] + step
+        sums = np.zeros(count * SUBSETS, np.uint64)
+        np.add.at(sums, owner[inside] * SUBSETS + subset[inside], mix(term[inside]))
+        parts.append(sums.reshape(count, SUBSETS))
+    show = lambda sums: "".join(f"{x >> 52:03x}" if x else _EMPTY for x in sums)
+    return [f"{r:x}:{show(a)}:{show(b)}" for r, a, b in zip(rate.tolist(), parts[0].tolist(), parts[1].tolist())]
+
+
 class Lexicon(NamedTuple):
-    """True for the counters whose terms lie in the band."""
+    """A bit for each slot of term hashes, set if its terms lie in the band."""
 
     kept: np.ndarray
 
-    def fingerprints(self, texts: Texts) -> list[str]:
-        """One fingerprint per text; a text with few terms in the band uses all its terms.
+    def holds(self, term: np.ndarray) -> np.ndarray:
+        slot = term >> np.uint64(64 - SLOT_BITS)
+        return (self.kept[(slot >> np.uint64(6)).astype(int)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-        A term falls into one of ``SUBSETS`` subsets, and stays in their thinned versions with half
-        the chance at each rate. A text shows the two rates at which its subsets hold about one term
-        or half a term each, so texts of similar length can be compared and an edit changes only
-        the subsets of the terms that it touches.
-        """
+    def fingerprints(self, texts: Texts) -> list[str]:
+        """One fingerprint per text: hashes of its terms in the band, then of all its terms, and
+        before them whether the band holds enough of them to tell texts apart."""
         count = len(texts.offsets) - 1
         term, owner = _terms(texts)
-        band = self.kept[(term >> np.uint64(46)).astype(int)]
-        band |= (np.bincount(owner[band], minlength=count) < LEAST_IN_BAND * np.bincount(owner, minlength=count))[owner]
-        term, owner = term[band], owner[band]
-        total = np.bincount(owner, minlength=count)
-        rate = np.ceil(np.log2(np.maximum(1, total / SUBSETS))).astype(int)
-        low = term & np.uint64((1 << 32) - 1)
-        depth = np.where(low == 0, 32, np.log2((low & (~low + np.uint64(1))).astype(float), where=low > 0, out=np.zeros(len(low)))).astype(int)
-        subset = ((term >> np.uint64(33)) % np.uint64(SUBSETS)).astype(int)
-        parts = []
-        for step in range(2):
-            inside = depth >= rate[owner] + step
-            sums = np.zeros(count * SUBSETS, np.uint64)
-            np.add.at(sums, owner[inside] * SUBSETS + subset[inside], mix(term[inside]))
-            parts.append(sums.reshape(count, SUBSETS))
-        show = lambda sums: "".join(f"{x >> 52:03x}" if x else _EMPTY for x in sums)
-        return [f"{r:x}:{show(a)}:{show(b)}" for r, a, b in zip(rate.tolist(), parts[0].tolist(), parts[1].tolist())]
+        band = self.holds(term)
+        enough = np.bincount(owner[band], minlength=count) >= LEAST_IN_BAND * np.bincount(owner, minlength=count)
+        parts = _subset_hashes(term[band], owner[band], count), _subset_hashes(term, owner, count)
+        return [f"{int(e)}|{chosen}|{every}" for e, chosen, every in zip(enough, *parts)]
 
 
 def likeness(left: str, right: str) -> float:
     """Share of equal hashes among the subsets that hold terms of either text, over the rates that
-    both fingerprints show; 0 if their lengths are too far apart to share one."""
+    both fingerprints show; 0 if their lengths are too far apart to share one. Both texts count by
+    their terms in the band, or both by all their terms where the band holds too few of either."""
     if left == right:
         return 1.0
-    (a, *x), (b, *y) = left.split(":"), right.split(":")
+    left, right = left.split("|"), right.split("|")
+    part = 1 if left[0] == right[0] == "1" else 2
+    (a, *x), (b, *y) = left[part].split(":"), right[part].split(":")
     shift = int(a, 16) - int(b, 16)
     if abs(shift) > 1:
         return 0.0
@@ -114,26 +127,26 @@ def later_copies(docs: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(docs: DataFrame) -> Lexicon:
-    """Count how many documents hold each term, and keep the counters within the band.
+    """Count in how many documents each term stands, and keep those within the band.
 
     Copies and near copies count as one document, so the terms of a text stay rare however often it
-    was copied.
+    was copied. A slot goes by its most frequent term: common terms never enter the band.
     """
     docs = docs.select("doc_id", "text").join(stored(later_copies(docs), "later-copies"), "doc_id", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, rows = np.zeros(COUNTERS, np.int64), 0
         for batch in pieces(batches):
-            totals += np.bincount((_terms(texts_of(batch.column("text")))[0] >> np.uint64(46)).astype(int), minlength=COUNTERS)
-            rows += batch.num_rows
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(totals[used], rows), pa.int64())], ["counter", "n"])
-
-    found = docs.select("text").mapInArrow(count, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counter, n = found["counter"].to_numpy(), found["n"].to_numpy()
-    share = np.zeros(COUNTERS)
-    share[counter[counter >= 0]] = n[counter >= 0] / max(1, n[counter < 0].sum())
-    return Lexicon((share >= MIN_SHARE) & (share <= MAX_SHARE))
+            term, n = np.unique(_terms(texts_of(batch.column("text")))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
+
+    terms = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    total = docs.count()
+    slots = terms.groupBy(F.shiftrightunsigned("term", 64 - SLOT_BITS).alias("slot")).agg(F.max("n").alias("n"))
+    band = slots.where(F.col("n").between(max(LEAST_DOCS, MIN_SHARE * total), MAX_SHARE * total))
+    found = band.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()
+    kept = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+    kept[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return Lexicon(kept)
 
 
 def fingerprint_versions(docs: DataFrame, lexicon: Lexicon, text: str, others: dict[str, str]) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from couponflow.llm import fingerprints, neighbours, passages
@@ -13,6 +15,7 @@ from couponflow.llm.components import components
 from couponflow.llm.ngram_join import jaccard_classes
 from couponflow.llm.passages import remove_repeats
 from couponflow.llm.suffixes import equal_runs
+from couponflow.llm.text import texts_of
 
 
 def shingles(text):
@@ -102,6 +105,27 @@ def test_fingerprints_of_a_text_that_a_third_of_the_rows_copy(spark, changed):
     assert all((r.near_copied > 0.7) == (r.doc_id % 3 == 0) for r in found)
 
 
+def test_band_leaves_out_rare_and_common_terms(spark):
+    """Made-up words: word k stands in k texts."""
+    rows = [(i, " ".join(f"w{k}" for k in (1, 2, 3, 7, 8, 9, 200) if i < k) + f" own{i} other{i} third{i} fourth{i}") for i in range(400)]
+    lexicon = fingerprints.learn_lexicon(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    held = lambda word: lexicon.holds(fingerprints._terms(texts_of(pa.array([word])))[0]).item()
+    assert [k for k in (1, 2, 3, 7, 8, 9, 200) if held(f"w{k}")] == [3, 7, 8]
+    assert sum(held(f"own{i}") for i in range(400)) == 0
+
+
+def test_edit_across_the_limit_of_the_band_keeps_texts_alike():
+    band, rest = [f"in{i}" for i in range(60)], [f"out{i}" for i in range(200)]
+    known = fingerprints._terms(texts_of(pa.array([" ".join(band)])))[0]
+    lexicon = fingerprints.Lexicon(np.zeros(1 << fingerprints.SLOT_BITS - 6, np.uint64))
+    slot = known >> np.uint64(64 - fingerprints.SLOT_BITS)
+    np.bitwise_or.at(lexicon.kept, (slot >> np.uint64(6)).astype(int), np.uint64(1) << (slot & np.uint64(63)))
+    versions = [" ".join(rest + band[:n]) for n in (45, 55)]
+    few, many = lexicon.fingerprints(texts_of(pa.array(versions)))
+    assert few[0] == "0" and many[0] == "1"
+    assert fingerprints.likeness(few, many) == fingerprints.likeness(many, few) > 0.7
+
+
 def test_no_part_grows_with_the_documents_that_share_a_passage(spark, monkeypatch):
     rng = random.Random(9)
     prose = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
