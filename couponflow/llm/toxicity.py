@@ -23,8 +23,6 @@ SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu te
 
 #: Lengths in bytes of the word beginnings that can enter the learned lexicon beside whole words.
 STEMS = (4, 5)
-#: Most entries of the learned lexicon.
-LEXICON_ROWS = 20_000
 
 _LETTER = byte_class(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 _DIGIT = byte_class(b"0123456789")
@@ -99,7 +97,10 @@ class Lexicon(NamedTuple):
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
-    """Count words and word beginnings by label; those of fewer than three toxic texts are left out."""
+    """Count words and word beginnings by label; those of fewer than three toxic texts are left out.
+
+    The sample has a bounded number of rows, so the lexicon stays small.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -117,8 +118,6 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         .groupBy("unit")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((F.col("toxic") >= 3) & (F.col("toxic") * (sizes.get(0, 0) + 1) > 20 * F.col("other") * (sizes.get(1, 0) + 1)))
-        .orderBy(F.desc("toxic"), "other", "unit")
-        .limit(LEXICON_ROWS)
         .toArrow()
     )
     unit = found["unit"].to_numpy().view(np.uint64)
