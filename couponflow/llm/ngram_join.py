@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponflow.llm.components import components
+from couponflow.llm.marks import is_marked, marked, marks
 from couponflow.llm.storage import stored
 from couponflow.llm.text import Texts, hashes, mix, pieces, spans, texts_of, windows
 
@@ -79,14 +80,15 @@ def frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
         for batch in pieces(batches):
             cell, times = np.unique(_counter(ngram_sets(texts_of(batch.column("text")), size).gram), return_counts=True)
             table[cell] += times.astype(np.uint32)
-        rows = [row.tobytes() for row in table.reshape(-1, 1 << _SLICE_BITS)]
+        # most counts are small: each slice has as many bytes a counter as its largest needs
+        rows = [row.astype(np.min_scalar_type(row.max())).tobytes() for row in table.reshape(-1, 1 << _SLICE_BITS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float32)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), f"u{len(counts.as_buffer()) >> _SLICE_BITS}").astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
 
     fields = "slice int, counts binary"
@@ -123,6 +125,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, pe
     blocks = stored(pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "blocks")
     rows = pairs.join(blocks, "a").select(F.col("b").alias("node"), "a", F.pmod(F.xxhash64("b"), "blocks").cast("int").alias("block"), F.lit(1).alias("part"))
     leads = blocks.select(F.col("a").alias("node"), "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("part"))
+    wanted = stored(rows.union(leads).join(nodes, "node"), "compared")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead, lead_set = None, np.zeros(0, np.uint64)
@@ -149,7 +152,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, pe
 
     return (
         docs.select("doc_id", "text")
-        .join(rows.union(leads).join(nodes, "node"), "doc_id")
+        .where(is_marked(marks(wanted, "doc_id"), "doc_id"))
+        .join(wanted, "doc_id")
         .select("a", "block", "part", "node", "text")
         .repartition("a", "block")
         .sortWithinPartitions("a", "block", "part")
@@ -168,9 +172,9 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sets = stored(document_sets(docs, size, percent, frequency_ranks(docs, size)), "sets")
     nodes = stored(sets.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")), "nodes")
-    opening = sets.where("node IS NOT NULL").select("node", F.posexplode("opening").alias("place", "gram"))
+    opening = sets.where("node IS NOT NULL").select("node", F.explode("opening").alias("gram"))
     shared = stored(opening.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram"), "shared")
-    entries = stored(opening.join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").withColumn("component", F.col("node")), "entries")
+    entries = stored(_entries(sets, marks(shared, "gram")).join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").withColumn("component", F.col("node")), "entries")
 
     ids = nodes.select("node", F.col("first_id").alias("doc_id"))
     links = stored(confirmed(stored(_pairs_with_leads(entries, percent), "lead-pairs"), docs, ids, size, percent), "lead-links")
@@ -184,6 +188,21 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return sets.select("doc_id", "n_shingles", "node").join(of_node, "node", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _entries(sets: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """``node``, ``place`` and ``gram`` of the opening n-grams that are marked in ``bitmap``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opening = batch.column("opening")
+            size, gram = opening.value_lengths().to_numpy(), opening.flatten().to_numpy()
+            kept = np.flatnonzero(marked(bitmap, gram))
+            place = np.arange(len(gram)) - np.repeat(np.cumsum(size) - size, size)
+            node = np.repeat(batch.column("node").to_numpy(), size)
+            yield pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(place[kept], pa.int32()), pa.array(gram[kept])], ["node", "place", "gram"])
+
+    return sets.where("node IS NOT NULL").select("node", "opening").mapInArrow(run, "node bigint, place int, gram bigint")
+
+
 def _undecided(entries: DataFrame) -> DataFrame:
     """The entries of n-grams whose sets do not all hang on one lead."""
     entries = stored(entries, "entries")
@@ -201,16 +220,27 @@ def _pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
     return votes.groupBy(F.col("b_node").alias("b")).agg(F.max_by("a_node", F.struct("votes", "a_node")).alias("a")).select("a", "b")
 
 
-def _room(percent: int) -> str:
+def _room(percent: int, spare: str = "0") -> str:
     """Whether two sets can be alike enough if a shared n-gram is the first one they share.
 
     Sets of n and m n-grams must share ``percent / (100 + percent)`` of n + m. All of these stand
     at or behind the first shared one, so both sets must have room for them from its place on.
+    With ``spare``, room for so many fewer is enough.
     """
-    return f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
+    return f"{100 + percent} * (least(a_n - a_place, b_n - b_place) + {spare}) >= {percent} * (a_n + b_n)"
 
 
 def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different components that share an n-gram with room behind it."""
+    """All pairs of sets of different components that share enough early n-grams to be alike enough.
+
+    Shared n-grams count as early up to where there is room for all but a twentieth of those that
+    the sets must share. Later ones are fewer than that; those behind the end of an opening are
+    fewer than ``percent`` of the larger set. What is missing must have been counted.
+    """
     left, right = (entries.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "n", "place"))) for side in "ab")
-    return left.join(right, "gram").where(f"a_component < b_component AND {_room(percent)}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    spare = f"({percent} * (a_n + b_n) div {20 * (100 + percent)})"
+    early = left.join(right, "gram").where(f"a_component < b_component AND {_room(percent, spare)}")
+    counted = early.groupBy("a_node", "b_node", "a_n", "b_n").agg(F.count("*").alias("n"))
+    needed = f"(({percent} * (a_n + b_n) + {99 + percent}) div {100 + percent})"
+    later = f"greatest({needed} - {spare} - 1, ({percent} * greatest(a_n, b_n) + 99) div 100 - 1)"
+    return counted.where(f"n + {later} >= {needed}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))

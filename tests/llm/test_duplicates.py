@@ -12,7 +12,8 @@ import pytest
 
 from couponflow.llm import fingerprints, neighbours, passages
 from couponflow.llm.components import components
-from couponflow.llm.ngram_join import jaccard_classes
+from couponflow.llm.marks import is_marked, marks
+from couponflow.llm.ngram_join import _pairs_between, jaccard_classes
 from couponflow.llm.passages import remove_repeats
 from couponflow.llm.suffixes import equal_runs
 from couponflow.llm.text import texts_of
@@ -44,6 +45,20 @@ def test_jaccard_classes_of_nothing(no_docs):
     assert jaccard_classes(no_docs).count() == 0
 
 
+def test_only_sets_that_share_enough_early_ngrams_are_compared(spark):
+    opening = {1: range(41), 2: [*range(100, 140), 0], 3: [0, *range(200, 240)], 4: [*range(35), *range(300, 306)]}
+    rows = [(gram, node, node, 200, place) for node, grams in opening.items() for place, gram in enumerate(grams)]
+    entries = spark.createDataFrame(rows, "gram bigint, node bigint, component bigint, n bigint, place int")
+    assert [(r.a, r.b) for r in _pairs_between(entries, 80).collect()] == [(1, 4)]
+
+
+def test_marks_keep_all_rows_with_a_partner(spark):
+    ids = spark.createDataFrame([(i,) for i in [*range(-5000, 5000), 2**63 - 1, -(2**63), None]], "doc_id bigint")
+    partners = ids.where("doc_id % 7 = 3 OR abs(doc_id / 2) > 5000")
+    found = {r.doc_id for r in ids.where(is_marked(marks(partners, "doc_id"), "doc_id")).collect()}
+    assert found == {r.doc_id for r in partners.collect()}
+
+
 @pytest.mark.parametrize("links", [[], [(1, 2), (2, 1), (3, 3)], [(i, i + 1) for i in range(1, 40)], [(50, i) for i in range(1, 40)] + [(60, 61)]])
 def test_components(spark, links):
     nodes = {x for a, b in links if a != b for x in (a, b)}
