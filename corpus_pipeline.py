@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from couponflow.llm import mixing, ngram_join, secrets, subwords, toxicity
 from couponflow.llm.jobs import TOXICITY_THRESHOLD, piece_model
+from couponflow.llm.marks import is_marked, marks
 from couponflow.llm.storage import stored
 
 
@@ -28,7 +29,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     as one document; documents without id or without words stay."""
     classes = stored(ngram_join.jaccard_classes(docs).select("doc_id", "component_id"), "near-duplicates")
     dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    # only documents that may be dropped are looked up, so that the texts of all others stay where they are
+    looked_up = is_marked(marks(dropped, "doc_id"), "doc_id")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.where(~looked_up).union(docs.where(looked_up).join(dropped, "doc_id", "left_anti").select(*columns))
     repeated = classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
