@@ -27,6 +27,8 @@ FREE = 64
 #: Words of the test set that one search holds at a time, and places that it compares at once.
 PORTION_WORDS = 1 << 20
 SLICE = 1 << 22
+#: A row group of the stored index is written and read whole; a few blocks fill it.
+ROW_GROUP_BYTES = 1 << 24
 
 _INDEX = "block bigint, doc_ids array<bigint>, n_words array<int>, first array<int>, terms array<bigint>, ends array<int>, places array<int>"
 _MATCHES = "block bigint, doc int, item_id bigint, exact boolean, low int, high int"
@@ -147,7 +149,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "doc_ids", *Block._fields])
             number += 1
 
-    return stored(docs.select("doc_id", "text").mapInArrow(run, _INDEX), "phrase-index")
+    return stored(docs.select("doc_id", "text").mapInArrow(run, _INDEX), "phrase-index", row_group_bytes=ROW_GROUP_BYTES)
 
 
 def find_phrases(index: DataFrame, items: DataFrame, size: int = 10, slack: int = 3) -> DataFrame:

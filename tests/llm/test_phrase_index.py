@@ -3,10 +3,12 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from couponflow.llm import phrase_index
 from couponflow.llm.phrase_index import build_index, find_phrases, mark_contaminated
+from couponflow.llm.storage import stored
 
 
 def words_of(text):
@@ -61,3 +63,11 @@ def test_repeated_and_missing_ids_and_empty_tables(spark, no_docs):
     assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in mark_contaminated(docs, items, slack=0).collect()) == [(0, 0, 0), (0, 2, 2), (1, 2, 0), (1, 2, 2)]
     assert mark_contaminated(no_docs, items).count() == 0
     assert {r.n_hit for r in mark_contaminated(docs, items.limit(0)).collect()} == {0}
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(40).selectExpr("id", "transform(sequence(1, 12000), x -> xxhash64(id, x)) AS places").coalesce(1)
+    saved = stored(rows, "large-rows", row_group_bytes=1 << 20)
+    [path] = saved.inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert groups.num_rows == 40 and max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 1 << 21
