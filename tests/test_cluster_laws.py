@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,14 @@ def test_customer_segments_laws(spark, odd):
     distance = [((x - c) ** 2).sum(axis=1) ** 0.5 for c in centres]
     assert all(distance[s][i] <= min(d[i] for d in distance) + 1e-6 for i, s in enumerate(rows.segment))
     assert rows.fillna(-1).groupby(habits).segment.nunique().max() == 1
+
+
+@pytest.mark.parametrize("other", [None, 700])
+def test_distance_sums_equal_all_pairs(other):
+    rng = np.random.default_rng(4)
+    a, b = (pd.DataFrame({"coords": list(rng.normal(size=(n, 3))), "cluster": rng.integers(0, 4, n)}) for n in (1100, other or 1))
+    seen = a if other is None else b
+    distance = np.sqrt(((np.stack(a["coords"])[:, None] - np.stack(seen["coords"])[None]) ** 2).sum(axis=2))
+    sums = cluster._distance_sums(a, None if other is None else b, 4)
+    assert np.allclose(sums[0], distance @ np.eye(4)[seen["cluster"]])
+    assert np.allclose(sums[-1], distance.T @ np.eye(4)[a["cluster"]])
