@@ -230,16 +230,30 @@ def _room(percent: int, spare: str = "0") -> str:
     return f"{100 + percent} * (least(a_n - a_place, b_n - b_place) + {spare}) >= {percent} * (a_n + b_n)"
 
 
+def _sides(entries: DataFrame) -> list[DataFrame]:
+    """The entries as those of a set ``a`` and those of a set ``b``."""
+    return [entries.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "n", "place"))) for side in "ab"]
+
+
+def _pairs_with_room(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components with room behind a shared n-gram, as behind the first one
+    that two sets share if they are alike enough."""
+    left, right = _sides(entries)
+    return left.join(right, "gram").where(f"a_component < b_component AND {_room(percent)}").select("a_node", "b_node").distinct()
+
+
 def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets of different components that share enough early n-grams to be alike enough.
 
     Shared n-grams count as early up to where there is room for all but a twentieth of those that
     the sets must share. Later ones are fewer than that; those behind the end of an opening are
-    fewer than ``percent`` of the larger set. What is missing must have been counted.
+    fewer than ``percent`` of the larger set. What is missing must have been counted. Only pairs with
+    room are counted, as a passage that many texts share would open a pair of any two of them.
     """
-    left, right = (entries.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "n", "place"))) for side in "ab")
+    left, right = _sides(entries)
     spare = f"({percent} * (a_n + b_n) div {20 * (100 + percent)})"
-    early = left.join(right, "gram").where(f"a_component < b_component AND {_room(percent, spare)}")
+    near = stored(_pairs_with_room(entries, percent), "near-pairs")
+    early = near.join(left, "a_node").join(right, ["b_node", "gram"]).where(_room(percent, spare))
     counted = early.groupBy("a_node", "b_node", "a_n", "b_n").agg(F.count("*").alias("n"))
     needed = f"(({percent} * (a_n + b_n) + {99 + percent}) div {100 + percent})"
     later = f"greatest({needed} - {spare} - 1, ({percent} * greatest(a_n, b_n) + 99) div 100 - 1)"

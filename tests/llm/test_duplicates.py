@@ -13,7 +13,7 @@ import pytest
 from couponflow.llm import fingerprints, neighbours, passages
 from couponflow.llm.components import components
 from couponflow.llm.marks import is_marked, marks
-from couponflow.llm.ngram_join import _pairs_between, jaccard_classes
+from couponflow.llm.ngram_join import _pairs_between, _pairs_with_room, jaccard_classes
 from couponflow.llm.passages import remove_repeats
 from couponflow.llm.suffixes import equal_runs
 from couponflow.llm.text import texts_of
@@ -189,3 +189,10 @@ def test_passages_of_documents_without_id(spark):
     rows = [(None, one), (None, two), (None, two), (None, None), (7, one + two), (7, one + two)]
     found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 0, 0), (0, 150, 0), (0, 260, 0), (0, 260, 0), (7, 410, 410), (7, 410, 410)]
+
+
+def test_a_passage_shared_late_opens_no_pairs(spark):
+    """Sets of 100 n-grams must share 89 to be alike enough, so the first shared one has place 11 at most."""
+    for place, pairs in ((11, 190), (12, 0)):
+        entries = spark.range(20).selectExpr("id AS node", "id AS component", "7L AS gram", "100L AS n", f"{place} AS place")
+        assert _pairs_with_room(entries, 80).count() == pairs
