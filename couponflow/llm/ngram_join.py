@@ -220,14 +220,13 @@ def _pairs_with_leads(entries: DataFrame, percent: int) -> DataFrame:
     return votes.groupBy(F.col("b_node").alias("b")).agg(F.max_by("a_node", F.struct("votes", "a_node")).alias("a")).select("a", "b")
 
 
-def _room(percent: int, spare: str = "0") -> str:
+def _room(percent: int) -> str:
     """Whether two sets can be alike enough if a shared n-gram is the first one they share.
 
     Sets of n and m n-grams must share ``percent / (100 + percent)`` of n + m. All of these stand
     at or behind the first shared one, so both sets must have room for them from its place on.
-    With ``spare``, room for so many fewer is enough.
     """
-    return f"{100 + percent} * (least(a_n - a_place, b_n - b_place) + {spare}) >= {percent} * (a_n + b_n)"
+    return f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
 
 
 def _sides(entries: DataFrame) -> list[DataFrame]:
@@ -248,13 +247,16 @@ def _pairs_between(entries: DataFrame, percent: int) -> DataFrame:
     Shared n-grams count as early up to where there is room for all but a twentieth of those that
     the sets must share. Later ones are fewer than that; those behind the end of an opening are
     fewer than ``percent`` of the larger set. What is missing must have been counted. Only pairs with
-    room are counted, as a passage that many texts share would open a pair of any two of them.
+    room are counted, as a passage that many texts share would open a pair of any two of them. Each
+    of them is one row with the n-grams of both sets, so a pair does not grow with what it shares.
     """
-    left, right = _sides(entries)
-    spare = f"({percent} * (a_n + b_n) div {20 * (100 + percent)})"
-    near = stored(_pairs_with_room(entries, percent), "near-pairs")
-    early = near.join(left, "a_node").join(right, ["b_node", "gram"]).where(_room(percent, spare))
-    counted = early.groupBy("a_node", "b_node", "a_n", "b_n").agg(F.count("*").alias("n"))
     needed = f"(({percent} * (a_n + b_n) + {99 + percent}) div {100 + percent})"
+    spare = f"({percent} * (a_n + b_n) div {20 * (100 + percent)})"
     later = f"greatest({needed} - {spare} - 1, ({percent} * greatest(a_n, b_n) + 99) div 100 - 1)"
+    pairs = stored(_pairs_with_room(entries, percent), "near-pairs")
+    listed = entries.groupBy("node", "n").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
+    for side in "ab":
+        pairs = pairs.join(listed.select(*(F.col(c).alias(f"{side}_{c}") for c in listed.columns)), f"{side}_node")
+    early = (f"filter({side}_grams, x -> {side}_n - x.place >= {needed} - {spare}).gram" for side in "ab")
+    counted = pairs.withColumn("n", F.expr(f"size(array_intersect({', '.join(early)}))"))
     return counted.where(f"n + {later} >= {needed}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))

@@ -196,3 +196,22 @@ def test_a_passage_shared_late_opens_no_pairs(spark):
     for place, pairs in ((11, 190), (12, 0)):
         entries = spark.range(20).selectExpr("id AS node", "id AS component", "7L AS gram", "100L AS n", f"{place} AS place")
         assert _pairs_with_room(entries, 80).count() == pairs
+
+
+def test_pairs_do_not_grow_with_what_they_share(spark):
+    """Made-up sets: six of 100 n-grams that share their first 40, so each of the 15 pairs is compared."""
+    entries = spark.range(240).selectExpr("id div 40 AS node", "id div 40 AS component", "id % 40 AS gram", "100L AS n", "CAST(id % 40 AS INT) AS place")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan is then a plain tree
+    try:
+        pairs = _pairs_between(entries, 80)
+        assert len(pairs.collect()) == 15
+        nodes, joined = [pairs._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if "Join" in node.nodeName():
+                joined.append(node.metrics().apply("numOutputRows").value())
+        assert joined and max(joined) == 15
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
